@@ -24,7 +24,7 @@ class ReaderInterests:
     def __init__(self, folder: JobFolder):
         self.questions = BatchTable(
             folder.child("questions"),
-            "conv_id bigint, turn bigint, keywords array<string>, user_id bigint,"
+            "conv_id bigint, turn bigint, keywords int, user_id bigint,"
             " sent_at timestamp_ntz, answered boolean",
             keys=chat.MESSAGE,
         )

@@ -18,7 +18,7 @@ from newsloom.queries import inputs
 from newsloom.queries.features import document_vectors
 from newsloom.session import cached, concurrently, materialize
 from newsloom.sources.folder import JobFolder
-from newsloom.sources.tables import table_path
+from newsloom.sources.tables import read_table, table_path
 
 N_SIMILAR = 5
 DEFAULT_MIN_NEIGHBOURS = 5
