@@ -44,8 +44,8 @@ def split_words(letters: Column | str, min_letters: int = MIN_WORD_LETTERS) -> C
 
 
 def plain_words(text: Column | str) -> Column:
-    """The lower-case words of three or more letters, as the feature jobs see a text."""
-    return split_words(F.lower(strip_non_letters(text)))
+    """The lower-case words of three or more letters, as the feature jobs see a text; none for null."""
+    return split_words(F.lower(strip_non_letters(F.coalesce(text, F.lit("")))))
 
 
 def corpus_words(text: Column | str) -> Column:

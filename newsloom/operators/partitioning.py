@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 HOT_KEY_ROWS = 50_000
 RUN_ROWS = 10_000
+HOT_KEY_SAMPLE = 0.01
 _MAX_HOT_KEYS = 1000
-_HOT_KEY_SAMPLE = 0.01
+_SALTS_PER_TASK = 4
 
 
 def task_count(spark: SparkSession) -> int:
@@ -53,8 +54,8 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     A key that is left out holds under a thousandth of the rows. The list steers how work is
     divided and never changes a result.
     """
-    sample = rows.select(key).dropna().sample(_HOT_KEY_SAMPLE, seed=0)
-    frequent = sample.groupBy(key).count().where(f"count >= {HOT_KEY_ROWS * _HOT_KEY_SAMPLE}")
+    sample = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)
+    frequent = sample.groupBy(key).count().where(f"count >= {HOT_KEY_ROWS * HOT_KEY_SAMPLE}")
     return [row[key] for row in frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()]
 
 
@@ -74,7 +75,7 @@ def salted_join(
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(lookup, key, how)
-    salts = F.when(F.col(key).isin(*hot), task_count(facts.sparkSession)).otherwise(1)
+    salts = F.when(F.col(key).isin(*hot), _SALTS_PER_TASK * task_count(facts.sparkSession)).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -12,15 +12,13 @@ from newsloom.sources.folder import JobFolder
 from newsloom.sources.json_files import read_feed
 
 
-def run_feed_loading(
-    spark: SparkSession, feed_path: str, output_path: str, strict: bool, in_parts: bool = False
-) -> LoadedFeed:
+def run_feed_loading(spark: SparkSession, feed_path: str, output_path: str, strict: bool) -> LoadedFeed:
     """Load the files under ``feed_path`` into the tables ``records`` and ``files``.
 
     With ``strict`` one bad line rejects its file. Otherwise arrays are read too, and damaged files
     give up whatever lines are whole. ``files`` says for each file what happened.
     """
-    lines = read_feed(spark, feed_path, in_parts)
+    lines = read_feed(spark, feed_path)
     loaded = load_strictly(lines) if strict else load_with_fallback(lines)
     folder = JobFolder(spark, output_path)
     records, files = concurrently(

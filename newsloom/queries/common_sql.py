@@ -32,7 +32,8 @@ def main_categories(table: str) -> str:
 
 def json_fields(record: str) -> str:
     def text(name: str) -> str:
-        return f"CASE WHEN json_type({record}, '$.{name}') = 'VARCHAR' THEN {record} ->> '$.{name}' END"
+        return f"""(SELECT arg_max_null(if(type = 'VARCHAR', value ->> '$', NULL), id)
+                    FROM json_each({record}) WHERE key = '{name}')"""
 
     names = "link", "headline", "category", "short_description", "authors"
     date = rf"try_cast(regexp_extract({text('date')}, '^\d\d\d\d-\d\d-\d\d$') AS DATE) AS date"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.vectors import DIMENSIONS
-from newsloom.operators import cleaning, corpus, lexicon, profiling
+from newsloom.operators import cleaning, corpus, feed, lexicon, profiling
 from newsloom.operators.points import check_alignment
 from newsloom.operators.sampling import sample
 from newsloom.plans.article_store import ArticleStore
@@ -22,16 +22,17 @@ TRIAL_SAMPLE = 10_000
 
 def load_feed_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivered file all or nothing, and say where the rejected ones first break."""
-    folder = JobFolder.fresh(spark, "load_feed_strict")
-    restore_feed(read_table(spark, data_dir, "feed_lines"), folder.path("feed"))
-    return run_feed_loading(spark, folder.path("feed"), folder.root, strict=True, in_parts=True).files
+    return _load_feed(spark, data_dir, strict=True).files
 
 
 def load_feed_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the records of files that hold JSON lines, one array, or only some whole lines."""
-    folder = JobFolder.fresh(spark, "load_feed_with_fallback")
-    restore_feed(read_table(spark, data_dir, "feed_lines"), folder.path("feed"))
-    return run_feed_loading(spark, folder.path("feed"), folder.root, strict=False, in_parts=True).records
+    return _load_feed(spark, data_dir, strict=False).records
+
+
+def feed_file_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivered file can be loaded, and how many of its lines that loses."""
+    return feed.load_with_fallback(inputs.spread_table(spark, data_dir, "feed_lines")).files
 
 
 def merge_feed_into_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +129,17 @@ def word_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.histogram(_corpus_lengths(spark, data_dir), "word_count")
 
 
+def corpus_category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories of the prepared corpus, ranked by size."""
+    return profiling.rank_categories(_corpus_lengths(spark, data_dir)).drop("is_kept")
+
+
+def _load_feed(spark: SparkSession, data_dir: str, strict: bool) -> feed.LoadedFeed:
+    folder = JobFolder.fresh(spark, "feed_loading")
+    restore_feed(read_table(spark, data_dir, "feed_lines"), folder.path("feed"))
+    return run_feed_loading(spark, folder.path("feed"), folder.root, strict)
+
+
 def _corpus_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = read_table(spark, data_dir, "articles")
     return materialize(corpus.corpus_lengths(articles, inputs.cleaning_lexicon(spark, data_dir)))

@@ -17,17 +17,22 @@ SELECT file_name, count(*) AS n_lines, count(*) - count(record) AS n_bad,
 FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS place FROM parsed_lines)
 GROUP BY file_name"""
 
-LOAD_FEED_WITH_FALLBACK = rf"""
-WITH {common.PARSED_LINES},
+_METHODS = rf"""{common.PARSED_LINES},
 files AS (
     SELECT file_name, string_agg(line, chr(10) ORDER BY line_id) AS whole,
-           bool_and(record IS NOT NULL OR regexp_full_match(line, '[{common.SPACE}]*')) AS intact
+           count(*) FILTER (record IS NULL AND regexp_matches(line, '[^{common.SPACE}]')) AS n_bad
     FROM parsed_lines GROUP BY file_name),
 methods AS (
     SELECT *, CASE WHEN json_valid(whole) AND regexp_matches(whole, '^\s*\[')
                         AND NOT regexp_matches(whole, ',\s*\]\s*$') THEN 'array'
-                   WHEN intact THEN 'lines' ELSE 'salvaged' END AS method
-    FROM files),
+                   WHEN n_bad = 0 THEN 'lines' ELSE 'salvaged' END AS method
+    FROM files)"""
+
+FEED_FILE_METHODS = f"""
+WITH {_METHODS} SELECT file_name, method, if(method = 'array', 0, n_bad) AS n_skipped FROM methods"""
+
+LOAD_FEED_WITH_FALLBACK = f"""
+WITH {_METHODS},
 records AS (
     SELECT file_name, method, unnest(elements) AS record, generate_subscripts(elements, 1) AS place
     FROM (SELECT *, if(method = 'array', whole, '[]')::JSON::JSON[] AS elements FROM methods)
@@ -146,6 +151,13 @@ SELECT count(*) AS total_articles, avg(word_count) AS mean_words, median(word_co
            AS top_category
 FROM corpus"""
 
+CORPUS_CATEGORY_DISTRIBUTION = f"""
+WITH {_CORPUS}
+SELECT category, count(*) AS n_articles,
+       row_number() OVER (ORDER BY count(*) DESC, category)::INT AS rank,
+       count(*) / sum(count(*)) OVER () AS share
+FROM corpus GROUP BY category"""
+
 WORD_COUNT_HISTOGRAM = f"""
 WITH {_CORPUS},
 bounds AS (

@@ -61,6 +61,12 @@ SELECT article_id, len(words)::INT AS n_words, coalesce(n, 0)::INT AS n_known,
        coalesce(mean, repeat([0::DOUBLE], 100)) AS features
 FROM documents LEFT JOIN means USING (article_id)"""
 
+CATEGORY_INDICATORS = f"""
+WITH main AS {common.main_categories("articles")}
+SELECT article_id, articles.category,
+       list((articles.category = main.category)::INT ORDER BY main.category) AS features
+FROM articles, main WHERE articles.category IN (SELECT category FROM main) GROUP BY ALL"""
+
 STANDARDIZE_VECTORS = f"""
 WITH {common.POINTS},
 scaled AS (
