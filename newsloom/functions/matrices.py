@@ -10,8 +10,9 @@ import pyarrow as pa
 
 # Bound on the rounding error of a squared distance, relative to the two squared lengths.
 _ROUNDING = 1e-13
-# Distances computed at a time: few enough to stay in the processor's cache.
-_CHUNK_VALUES = 400_000
+# Values computed or gathered at a time: few enough to stay in the processor's cache.
+_DISTANCE_VALUES = 400_000
+_GATHERED_VALUES = 50_000
 
 
 @dataclass(frozen=True)
@@ -36,13 +37,15 @@ class SparseRows:
         return SparseRows(lengths, self.rows()[order], self.values[order])
 
     def times(self, dense: np.ndarray) -> np.ndarray:
-        product = np.zeros((len(self.lengths), dense.shape[1]))
-        starts = np.cumsum(self.lengths) - self.lengths
+        """The matrix product, in the precision of ``dense``."""
+        product = np.zeros((len(self.lengths), dense.shape[1]), dense.dtype)
+        starts, values = np.cumsum(self.lengths) - self.lengths, self.values.astype(dense.dtype)
         # Rows of equal length form a regular block, which numpy multiplies in one call.
         for length in np.unique(self.lengths[self.lengths > 0]):
-            rows = np.flatnonzero(self.lengths == length)
-            entries = starts[rows, None] + np.arange(length)
-            product[rows] = (self.values[entries][:, None, :] @ dense[self.columns[entries]])[:, 0]
+            alike = np.flatnonzero(self.lengths == length)
+            for run in _runs(len(alike), length * dense.shape[1]):
+                entries = starts[alike[run], None] + np.arange(length)
+                product[alike[run]] = (values[entries][:, None, :] @ dense[self.columns[entries]])[:, 0]
         return product
 
 
@@ -98,7 +101,7 @@ def distance_floors(queries: np.ndarray, members: np.ndarray) -> Iterator[tuple[
 
     left = np.column_stack([queries, lengths(queries), np.ones(len(queries))])
     right = np.vstack([-2 * members.T, np.ones(len(members)), lengths(members)])
-    step = max(64, _CHUNK_VALUES // len(members))
+    step = max(32, _DISTANCE_VALUES // len(members))
     buffer = np.empty((min(step, len(queries)), len(members)))
     for start in range(0, len(queries), step):
         run = left[start : start + step]
@@ -115,8 +118,11 @@ def exact_distances(
 ) -> np.ndarray:
     """Euclidean distances of the listed pairs from their differences, so that ties are exact."""
     distances = np.empty(len(rows))
-    step = max(1, _CHUNK_VALUES // (4 * queries.shape[1]))
-    for start in range(0, len(rows), step):
-        run = slice(start, start + step)
+    for run in _runs(len(rows), queries.shape[1]):
         distances[run] = squared_lengths(queries[rows[run]] - members[columns[run]])
     return np.sqrt(distances)
+
+
+def _runs(n_rows: int, row_values: int) -> Iterator[slice]:
+    step = max(1, _GATHERED_VALUES // row_values)
+    return (slice(start, start + step) for start in range(0, n_rows, step))

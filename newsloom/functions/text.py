@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def article_text() -> Column:
     return F.concat_ws(" ", "headline", "short_description")
 
 
+def best_text(columns: Collection[str]) -> Column:
+    """The fullest prepared text among ``columns``, or the raw article text if there is none."""
+    prepared = [name for name in ("combined_text", "processed_content") if name in columns]
+    return F.col(prepared[0]) if prepared else article_text()
+
+
 def strip_tags(text: Column | str) -> Column:
     return F.regexp_replace(text, TAG, "")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.matrices import as_matrix, centre_scores, indicators, squared_lengths
 from newsloom.functions.vectors import nearest_centre
 from newsloom.operators.cleaning import in_categories, main_categories
-from newsloom.operators.passes import reduce_features
+from newsloom.operators.passes import reduce_points
 from newsloom.operators.points import mean_vectors
 from newsloom.operators.sampling import SEED, uniform
 from newsloom.sources.folder import JobFolder
@@ -27,9 +27,11 @@ N_CLUSTERS = 15
 N_STARTS = 10
 SEEDING_SAMPLE = 4096
 MAX_PASSES = 300
-# A start has converged once a pass moves no more than this share of the points.
+# A start has settled once a pass moves at most this share of the points and of the inertia.
 SETTLED_SHARE = 0.005
 _SAME_POINT = 1e-9
+# A squared distance this small beside the squared length has lost its digits in the matrix product.
+_CANCELLATION = 1e-8
 
 
 @dataclass(frozen=True)
@@ -162,9 +164,10 @@ def _refine(points: DataFrame, starts: list[np.ndarray]) -> list[Centres]:
         outcomes = _lloyd_pass(points, list(moving.values()), previous)
         for run, (sums, sizes, (inertia, moved)) in zip(list(moving), outcomes):
             centres = moving.pop(run)
-            if moved <= SETTLED_SHARE * sizes.sum():
+            few_moved = moved <= SETTLED_SHARE * sizes.sum()
+            if few_moved and results[run].inertia <= (1 + SETTLED_SHARE) * inertia:
                 continue
-            results[run] = Centres(centres[sizes > 0], max(float(inertia), 0.0))
+            results[run] = Centres(centres[sizes > 0], float(inertia))
             means = _means(sums, sizes)
             if not np.allclose(means, results[run].matrix, rtol=1e-12, atol=1e-15):
                 moving[run] = means
@@ -176,20 +179,21 @@ def _lloyd_pass(
 ) -> list[list[np.ndarray]]:
     """Per start: each cluster's sum and size, then the inertia and the points that moved."""
 
-    def measure(features: pa.Array) -> list[np.ndarray]:
-        matrix = as_matrix(features)
-        total_length, outcome = squared_lengths(matrix).sum(), []
+    def tally(matrix: np.ndarray) -> list[np.ndarray]:
+        lengths, outcome = squared_lengths(matrix), []
         for centres, earlier in zip(current, previous):
             scores = centre_scores(matrix, centres)
             labels = scores.argmin(axis=1)
             before = -1 if earlier is None else centre_scores(matrix, earlier).argmin(axis=1)
-            inertia = total_length + scores[np.arange(len(matrix)), labels].sum()
+            squared = lengths + scores[np.arange(len(matrix)), labels]
+            imprecise = np.flatnonzero(squared < _CANCELLATION * lengths)
+            squared[imprecise] = squared_lengths(matrix[imprecise] - centres[labels[imprecise]])
             membership = indicators(labels, len(centres))
-            progress = np.array([inertia, np.sum(labels != before)])
+            progress = np.array([squared.sum(), np.count_nonzero(labels != before)])
             outcome += [membership @ matrix, membership.sum(axis=1), progress]
         return outcome
 
-    totals = reduce_features(points, measure)
+    totals = reduce_points(points, tally)
     return [totals[at : at + 3] for at in range(0, len(totals), 3)]
 
 

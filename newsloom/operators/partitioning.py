@@ -55,8 +55,13 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     divided and never changes a result.
     """
     sample = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)
-    frequent = sample.groupBy(key).count().where(f"count >= {HOT_KEY_ROWS * HOT_KEY_SAMPLE}")
-    return [row[key] for row in frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()]
+    return largest_keys(sample.groupBy(key).count(), key, F.col("count") / HOT_KEY_SAMPLE)
+
+
+def largest_keys(sizes: DataFrame, key: str, size: Column) -> list:
+    """``hot_keys`` from a table that already has the ``size`` of each key."""
+    largest = sizes.where(size >= HOT_KEY_ROWS).orderBy(size.desc()).limit(_MAX_HOT_KEYS)
+    return [row[key] for row in largest.select(key).collect()]
 
 
 def salted_join(

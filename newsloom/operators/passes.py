@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import io
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -10,7 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.matrices import as_matrix
+
 FAN_IN = 32
+_RUN_POINTS = 1024
 _PARTIAL = "partial binary"
 
 Measure = Callable[..., Sequence[np.ndarray]]
@@ -38,10 +41,20 @@ def reduce_features(
     while n_tasks > FAN_IN:
         n_tasks = -(-n_tasks // FAN_IN)
         gathered = partials.withColumn("task", F.spark_partition_id()).repartition(n_tasks, "task")
-        partials = gathered.mapInArrow(merge_partials, _PARTIAL)
+        partials = gathered.sortWithinPartitions("task").mapInArrow(merge_partials, _PARTIAL)
     return _combined(_unpacked(partials.toArrow().to_batches()), combine)
 
 
+def reduce_points(points: DataFrame, measure: Measure, combine: np.ufunc = np.add) -> list[np.ndarray]:
+    """``reduce_features`` for dense points, handed over as matrices that fit the processor's cache."""
+
+    def measure_runs(features: pa.Array) -> list[np.ndarray]:
+        runs = (features.slice(start, _RUN_POINTS) for start in range(0, len(features), _RUN_POINTS))
+        return _combined((measure(as_matrix(run)) for run in runs), combine)
+
+    return reduce_features(points, measure_runs, combine)
+
+
 def _combined(results: Iterable[Sequence[np.ndarray]], combine: np.ufunc) -> list[np.ndarray]:
     totals: list[np.ndarray] = []
     for result in results:
@@ -51,16 +64,8 @@ def _combined(results: Iterable[Sequence[np.ndarray]], combine: np.ufunc) -> lis
 
 def _packed(arrays: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     if arrays:
-        buffer = io.BytesIO()
-        for array in arrays:
-            np.save(buffer, array)
-        yield pa.record_batch({"partial": [buffer.getvalue()]})
+        yield pa.record_batch({"partial": [pickle.dumps(arrays, protocol=5)]})
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    for batch in batches:
-        for partial in batch["partial"].to_pylist():
-            buffer, arrays = io.BytesIO(partial), []
-            while buffer.tell() < len(partial):
-                arrays.append(np.load(buffer))
-            yield arrays
+    return (pickle.loads(partial.as_buffer()) for batch in batches for partial in batch["partial"])

@@ -14,6 +14,7 @@ from newsloom.operators.ratings import LIKED, stated_preferences
 from newsloom.session import materialize
 
 N_RECOMMENDATIONS = 10
+_EXCLUDED = ["user_id AS query_id", "article_id AS id"]
 
 
 def by_predicted_rating(
@@ -32,7 +33,7 @@ def by_predicted_rating(
         "article_id AS id", f"concat({factors}, array(bias, padding)) AS features"
     )
     queries = model.users.selectExpr("user_id AS id", f"concat({factors}, array(1D, 0D)) AS features")
-    nearest = nearest_except(queries, members, _rated_pairs(ratings).select("query_id", "id"), n)
+    nearest = nearest_except(queries, members, _rated_pairs(ratings).selectExpr(_EXCLUDED), n)
 
     users = model.users.selectExpr("user_id AS id", f"bias + ({length} + 1) / 2 AS own_part")
     score = model.mean + longest / 2 + F.expr("own_part - distance * distance / 2")
@@ -47,10 +48,10 @@ def by_reading_history(ratings: DataFrame, points: DataFrame, n: int = N_RECOMME
     A taste is the mean of the distinct points that the reader liked.
     """
     rated = _rated_pairs(ratings)
+    liked = salted_join(rated.where("n_likes > 0"), points, "article_id", "user_id")
+    tastes = mean_vectors(liked, "user_id").withColumnRenamed("user_id", "id")
     members = points.withColumnRenamed("article_id", "id")
-    liked = salted_join(rated.where("liked"), members, "id", "query_id")
-    tastes = mean_vectors(liked, "query_id").withColumnRenamed("query_id", "id")
-    nearest = nearest_except(tastes, members, rated.select("query_id", "id"), n)
+    nearest = nearest_except(tastes, members, rated.selectExpr(_EXCLUDED), n)
     return nearest.selectExpr("id AS user_id", "rank", "neighbour_id AS article_id", "distance")
 
 
@@ -62,25 +63,25 @@ def by_stated_preference(
     Each category is ranked once. A reader who rated r of its articles finds the best n unrated ones
     among the first n + r, so the work grows with readers plus ratings and the result is exact.
     """
-    ratings = materialize(ratings)
-    likes = ratings.where(f"rating >= {LIKED}").groupBy("article_id").count()
+    rated = _rated_pairs(ratings)
+    likes = rated.groupBy("article_id").agg(F.sum("n_likes").alias("n_likes"))
     chart = articles.where("category IS NOT NULL").join(likes, "article_id", "left")
-    chart = chart.selectExpr("article_id", "category", "coalesce(count, 0) AS n_likes")
+    chart = chart.selectExpr("article_id", "category", "coalesce(n_likes, 0) AS n_likes")
     best_first = [F.desc("n_likes"), "article_id"]
     chart = numbered(chart, ["category", *best_first], "place")
 
     spans = chart.groupBy("category").agg(F.expr("min(place) AS top"), F.expr("count(*) AS size"))
-    seen = salted_join(ratings, chart.select("article_id", "category"), "article_id", "rating_id")
+    seen = salted_join(rated, chart.select("article_id", "category"), "article_id", "user_id")
     wanted = salted_join(stated_preferences(readers), spans, "category", "user_id")
     wanted = wanted.join(seen.groupBy("user_id", "category").count(), ["user_id", "category"], "left")
     wanted = wanted.selectExpr("user_id", "top", f"least(size, {n} + coalesce(count, 0)) AS depth")
     places = repeat_rows(wanted, "depth", "step").selectExpr("user_id", "top + step - 1 AS place")
     candidates = salted_join(materialize(places), chart, "place", "user_id")
-    unrated = candidates.join(ratings, ["user_id", "article_id"], "left_anti")
+    unrated = candidates.join(rated, ["user_id", "article_id"], "left_anti")
     ranked = top_per_group(unrated, ["user_id"], best_first, n)
     return ranked.select("user_id", "rank", "article_id", "category", "n_likes")
 
 
 def _rated_pairs(ratings: DataFrame) -> DataFrame:
-    pairs = ratings.groupBy(F.col("user_id").alias("query_id"), F.col("article_id").alias("id"))
-    return materialize(pairs.agg(F.expr(f"max(rating) >= {LIKED} AS liked")))
+    pairs = ratings.groupBy("user_id", "article_id")
+    return materialize(pairs.agg(F.expr(f"count_if(rating >= {LIKED}) AS n_likes")))

@@ -19,14 +19,18 @@ from newsloom.operators.partitioning import broadcast_if_small, task_count
 
 TILE_ROWS = 8192
 
-Kernel = Callable[[pa.Table, pa.Table], dict]
+Kernel = Callable[[pa.Table, pa.Table], pa.Table | dict]
 
 
 def apply_to_tiles(
-    queries: DataFrame, members: DataFrame, tile: list[str], kernel: Kernel, schema: str
+    queries: DataFrame, members: DataFrame, keys: list[str], kernel: Kernel, schema: str
 ) -> DataFrame:
-    """Run ``kernel`` on both sides' rows of each ``tile``; it returns the columns of ``schema``."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    """Run ``kernel`` on both sides' rows of each tile; it returns the columns of ``schema``.
+
+    A tile is named by the integer column ``tile`` together with ``keys``. Consecutive numbers go to
+    consecutive tasks, which loads them more evenly than hashing a few large tiles would.
+    """
+    arrow_schema, n_tasks = to_arrow_schema(StructType.fromDDL(schema)), task_count(queries.sparkSession)
 
     def apply(tile_queries: pa.Table, tile_members: pa.Table) -> pa.Table:
         if any(pc.count(side["features"]).as_py() == 0 for side in (tile_queries, tile_members)):
@@ -35,8 +39,8 @@ def apply_to_tiles(
 
     def by_tile(side: DataFrame):
         # Fresh column names keep the sides apart when both come from one DataFrame.
-        own = side.toDF(*side.columns)
-        return own.repartition(task_count(side.sparkSession), *tile).groupBy(tile)
+        own = side.toDF(*side.columns).withColumn("task", F.expr(f"int(pmod(tile, {n_tasks}))"))
+        return own.repartitionById(n_tasks, "task").groupBy("task", "tile", *keys)
 
     return by_tile(queries).cogroup(by_tile(members)).applyInArrow(apply, schema)
 
@@ -68,11 +72,14 @@ def compare_in_cells(
         return F.expr(f"explode(sequence(0, coalesce({side}_shards, 1) - 1)) AS {side}_shard")
 
     def sharded(rows: DataFrame, *shard_columns: Column) -> DataFrame:
-        return rows.join(oversized, "cell", "left").select(*rows.columns, *shard_columns)
+        first_tile = "cell" if dict(rows.dtypes)["cell"] == "int" else "pmod(hash(cell), 1000003)"
+        tile = f"{first_tile} + bigint(query_shard) * coalesce(member_shards, 1) + member_shard"
+        placed = rows.join(oversized, "cell", "left").select("*", *shard_columns)
+        return placed.selectExpr(*rows.columns, f"{tile} AS tile")
 
     queries = sharded(queries, own("query", "id"), every("member"))
     members = sharded(members, every("query"), own("member", "id"))
     if marked_pairs is not None:
         marks = sharded(marked_pairs, own("query", "query_id"), own("member", "id"))
         members = members.unionByName(marks, allowMissingColumns=True)
-    return apply_to_tiles(queries, members, ["cell", "query_shard", "member_shard"], kernel, schema)
+    return apply_to_tiles(queries, members, ["cell"], kernel, schema)

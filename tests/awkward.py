@@ -30,7 +30,7 @@ ODD_TEXTS = [
     "tech market health " * 700,
 ]
 
-# Deliberately damaged and oddly typed JSON, by file.
+# Made-up deliveries by file name, deliberately damaged or oddly typed.
 ODD_FILES = {
     "typed.json": [
         '{"link": "t1", "headline": 7, "short_description": "7 wonders of old", "authors": ["a"]}',
@@ -62,6 +62,7 @@ ODD_FILES = {
     "split_number.json": ['[{"link": "m1"}, 1', "2]"],
 }
 
+# Chat replies made up for the tests.
 ODD_REPLIES = [
     None,
     "[NEWS_RECOMMENDATIONS]",

@@ -66,6 +66,7 @@ def low_limits(monkeypatch):
     limits = [
         (components, "EDGES_PER_TASK", 50),
         (embeddings, "MAX_TRAINED_WORDS", 200),
+        (embeddings, "MAX_BROADCAST_WORDS", 200),
         (factorization, "RATINGS_PER_PART", 400),
         (lexicon, "MAX_INLINE_WORDS", 5),
         (neighbours, "TRIAL_QUERIES", 150),

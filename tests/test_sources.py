@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from newsloom.operators.feed import parse_records
 from newsloom.session import materialize, shared_folder
@@ -55,8 +56,8 @@ def test_lines_keep_their_order_across_file_splits(spark, tmp_path, tiny_splits)
     (tmp_path / "a.json").write_text("\n".join(lines) + "\n")
     (tmp_path / "b.json.gz").write_bytes(gzip.compress(b"packed\n"))
     found = sorted(read_feed(spark, str(tmp_path)).collect())
-    assert found[:-1] == [(at + 1, "a.json", line) for at, line in enumerate(lines)]
-    assert found[-1] == (501, "b.json.gz", "packed")
+    assert found[:-1] == [(at + 1, f"file:{tmp_path}/a.json", line) for at, line in enumerate(lines)]
+    assert found[-1] == (501, f"file:{tmp_path}/b.json.gz", "packed")
 
 
 def test_a_field_that_only_a_late_record_names_is_kept(spark, tmp_path):
@@ -64,6 +65,24 @@ def test_a_field_that_only_a_late_record_names_is_kept(spark, tmp_path):
     assert read_articles(spark, str(tmp_path)).columns == ["article_id", "headline", "category"]
 
 
+def test_articles_come_from_arrays_lines_and_damaged_files(spark, tmp_path):
+    files = {
+        "monday": '[\n  {\n    "headline": "one"\n  }, {"headline": "two"}\n]',
+        "tuesday": '{"headline": "three"}\n{"headline": "cut o\n{"headline": "four"}',
+    }
+    for day, content in files.items():
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "drop.json").write_text(content)
+    found = sorted(read_articles(spark, str(tmp_path)).collect())
+    assert found == list(enumerate(["one", "two", "three", "four"], start=1))
+
+
+def test_ids_must_be_on_all_records_or_none(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"article_id": 1, "headline": "a"}\n{"headline": "b"}\n')
+    with pytest.raises(PySparkException, match="No article_id"):
+        read_articles(spark, str(tmp_path)).collect()
+
+
 def test_only_strict_json_counts_as_a_record(spark):
     verdicts = {
         '{"headline": {"a": [{"b": 1, "b": 2}]}, "link": "kept"}': True,
