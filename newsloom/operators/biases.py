@@ -62,8 +62,7 @@ def fit_biases(ratings: DataFrame, fits: Sequence[str] = ALL_RATINGS, sweeps: in
     Each fit is a condition that picks its training ratings, so cross-validation takes no more
     passes than a single fit. Whoever has no rating in a fit gets the bias 0 there.
     """
-    tasks = partitioning.task_count(ratings.sparkSession)
-    with cached(ratings.repartition(tasks, "rating_id")) as rows:
+    with cached(partitioning.deal(ratings, "rating_id")) as rows:
         *means, n_users, n_articles = rows.selectExpr(
             *(f"coalesce(avg(if({fit}, rating, NULL)), double('NaN'))" for fit in fits),
             "approx_count_distinct(user_id)",

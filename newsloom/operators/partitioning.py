@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,20 @@ _SALTS_PER_TASK = 4
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose cost is computation, which byte counts do not reveal."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """One task per core, or the number of shuffle partitions if that has been set higher."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
+    """One task per core, as far as that leaves each with ``fewest_rows`` to ``most_rows``."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / fewest_rows))
+    return max(2, busy_cores, math.ceil(n_rows / most_rows))
+
+
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ``rows`` over all tasks by ``keys``, ahead of work that outweighs their size."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -43,9 +55,8 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     The copies are made in runs that are dealt over the tasks, so one row may ask for very many.
     """
     runs = rows.where(f"{times} > 0").selectExpr("*", f"explode(sequence(1, {times}, {RUN_ROWS})) _run")
-    dealt = runs.repartition(task_count(rows.sparkSession), *runs.columns)
     copies = f"explode(sequence(_run, least({times}, _run + {RUN_ROWS - 1}))) AS {number}"
-    return dealt.selectExpr(*rows.columns, copies)
+    return deal(runs, *runs.columns).selectExpr(*rows.columns, copies)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

@@ -113,8 +113,7 @@ def _raw_weights(
     documents: DataFrame, keys: Sequence[str], vocabulary: Vocabulary, sublinear: bool, how: str
 ) -> DataFrame:
     # The only shuffle: counting and scaling both stay within a document's partition.
-    tasks = partitioning.task_count(documents.sparkSession)
-    by_document = documents.select(*keys, "terms").repartition(tasks, *keys)
+    by_document = partitioning.deal(documents.select(*keys, "terms"), *keys)
     terms = by_document.select(*keys, F.explode_outer("terms").alias("term"))
     known = terms.join(vocabulary.lookup(), "term", how)
     frequency = "1 + ln(count(*))" if sublinear else "count(*)"
