@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -68,12 +69,15 @@ def fit_biases(ratings: DataFrame, fits: Sequence[str] = ALL_RATINGS, sweeps: in
             "approx_count_distinct(user_id)",
             "approx_count_distinct(article_id)",
         ).first()
-        users, articles = _Side(rows, "user_id", n_users), _Side(rows, "article_id", n_articles)
-        known = rows.withColumn("bias", F.array_repeat(F.lit(0.0), len(fits)))
-        for _ in range(sweeps):
-            article_biases = articles.solve(known, fits, means)
-            user_biases = users.solve(articles.look_up(article_biases), fits, means)
-            known = users.look_up(user_biases)
+        with (
+            _bias_lookup(rows, "user_id", n_users) as with_user_bias,
+            _bias_lookup(rows, "article_id", n_articles) as with_article_bias,
+        ):
+            known = rows.withColumn("bias", F.array_repeat(F.lit(0.0), len(fits)))
+            for _ in range(sweeps):
+                article_biases = _solve(known, "article_id", fits, means)
+                user_biases = _solve(with_article_bias(article_biases), "user_id", fits, means)
+                known = with_user_bias(user_biases)
     return Biases(means, user_biases, article_biases)
 
 
@@ -85,24 +89,27 @@ def cross_validate_biases(ratings: DataFrame, n_folds: int = 3, seed: int = SEED
     return scored.select(*dealt.columns, F.when(~F.isnan(baseline), clip(baseline)).alias("predicted"))
 
 
-class _Side:
-    """Users or articles. Their biases are broadcast if they are few, and joined with salt if not."""
+def _solve(known: DataFrame, key: str, fits: Sequence[str], means: list[float]) -> DataFrame:
+    """The biases per ``key``, from ratings that carry the other side's ``bias``."""
 
-    def __init__(self, ratings: DataFrame, key: str, size: int):
-        self.ratings, self.key = ratings, key
-        self.is_small = size <= partitioning.MAX_BROADCAST_ROWS
-        self.hot = [] if self.is_small else partitioning.hot_keys(ratings, key)
+    def bias(at: int) -> Column:
+        deviation = f"if({fits[at]}, rating - double('{means[at]}') - bias[{at}], 0)"
+        return F.expr(f"sum({deviation}) / (count_if({fits[at]}) + {DAMPING[key]})")
 
-    def solve(self, known: DataFrame, fits: Sequence[str], means: list[float]) -> DataFrame:
-        """This side's biases, from ratings that carry the other side's ``bias``."""
+    biases = F.array(*map(bias, range(len(fits)))).alias("bias")
+    return materialize(known.groupBy(key).agg(F.count("*").alias("n_ratings"), biases))
 
-        def bias(at: int) -> Column:
-            deviation = f"if({fits[at]}, rating - double('{means[at]}') - bias[{at}], 0)"
-            return F.expr(f"sum({deviation}) / (count_if({fits[at]}) + {DAMPING[self.key]})")
 
-        biases = F.array(*map(bias, range(len(fits)))).alias("bias")
-        return materialize(known.groupBy(self.key).agg(F.count("*").alias("n_ratings"), biases))
+@contextmanager
+def _bias_lookup(ratings: DataFrame, key: str, n_keys: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins one side's biases to the ratings without shuffling the ratings again.
 
-    def look_up(self, biases: DataFrame) -> DataFrame:
-        lookup = F.broadcast(biases) if self.is_small else biases.hint("shuffle_hash")
-        return partitioning.salted_join(self.ratings, lookup, self.key, "rating_id", hot=self.hot)
+    Few biases are broadcast. For many, the ratings are partitioned by salted key once and cached.
+    """
+    if n_keys <= partitioning.MAX_BROADCAST_ROWS:
+        yield lambda biases: ratings.join(F.broadcast(biases), key)
+        return
+    hot, salted_key = partitioning.hot_keys(ratings, key), [key, partitioning.SALT]
+    salted = partitioning.salt_facts(ratings, key, "rating_id", hot)
+    with cached(partitioning.deal(salted, *salted_key).sortWithinPartitions(salted_key)) as by_key:
+        yield lambda biases: by_key.join(partitioning.salt_lookup(biases, key, hot), salted_key)

@@ -12,6 +12,7 @@ MAX_BROADCAST_ROWS = 500_000
 HOT_KEY_ROWS = 50_000
 RUN_ROWS = 10_000
 HOT_KEY_SAMPLE = 0.01
+SALT = "_salt"
 _MAX_HOT_KEYS = 1000
 _SALTS_PER_TASK = 4
 
@@ -91,7 +92,19 @@ def salted_join(
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(lookup, key, how)
-    salts = F.when(F.col(key).isin(*hot), _SALTS_PER_TASK * task_count(facts.sparkSession)).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    dealt, repeated = salt_facts(facts, key, spread_by, hot), salt_lookup(lookup, key, hot)
+    return dealt.join(repeated, [key, SALT], how).drop(SALT)
+
+
+def salt_facts(facts: DataFrame, key: str, spread_by: str, hot: Sequence) -> DataFrame:
+    """Give the rows of each hot key one of many salts, and all other rows the salt 0."""
+    return facts.withColumn(SALT, F.pmod(F.hash(spread_by), _salt_count(facts, key, hot)))
+
+
+def salt_lookup(lookup: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """Repeat the rows of each hot key for every salt that ``salt_facts`` can give."""
+    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), _salt_count(lookup, key, hot) - 1)))
+
+
+def _salt_count(rows: DataFrame, key: str, hot: Sequence) -> Column:
+    return F.when(F.col(key).isin(list(hot)), _SALTS_PER_TASK * task_count(rows.sparkSession)).otherwise(1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.vectors import DIMENSIONS, is_complete
+from newsloom.functions.vectors import DIMENSIONS, fingerprint, is_complete
 
 
 def usable_points(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -18,6 +18,15 @@ def with_category(points: DataFrame, articles: DataFrame, how: str = "left") ->
     return points.join(articles.select("article_id", "category"), "article_id", how)
 
 
+def distinct_points(points: DataFrame, *groups: str) -> DataFrame:
+    """One row per set of identical points: ``fingerprint``, lowest ``id``, ``weight``, ``features``."""
+    return points.groupBy(*groups, fingerprint("features").alias("fingerprint")).agg(
+        F.min("article_id").alias("id"),
+        F.count("*").alias("weight"),
+        F.first("features").alias("features"),
+    )
+
+
 def check_alignment(articles: DataFrame, vectors: DataFrame) -> DataFrame:
     """Match the two tables by id and give every id a ``status``: 'ok' or what is wrong."""
     known = articles.selectExpr("article_id", "category", "true AS has_article")

@@ -27,7 +27,7 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(f"rank <= {n}")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Column | str) -> DataFrame:
     """Each key's row with the highest ``version``, reduced in every task before the shuffle."""
     values = F.struct(*(name for name in rows.columns if name not in keys))
     latest = rows.groupBy(*keys).agg(F.max_by(values, version).alias("_latest"))

@@ -151,7 +151,7 @@ def dbscan_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the default density setting by its clusters, its noise and its silhouette."""
+    """Assess the default density setting by its clusters, its noise and its silhouette."""
     points = inputs.points(spark, data_dir)
     return summarize_density(points, density.dbscan(points, min_neighbours=DEFAULT_MIN_NEIGHBOURS))
 

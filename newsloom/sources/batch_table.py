@@ -19,14 +19,15 @@ class BatchTable:
     """Appends, or upserts if ``keys`` are given, stored as one subfolder per batch.
 
     A batch counts only once it is completely written, and is never written twice, so a job may be
-    stopped anywhere and run again. An upsert writes just the changed rows; readers take each
-    key's newest row. Every ``snapshot_every``-th batch of a keyed table holds all rows, so readers
-    never go further back than that.
+    stopped anywhere and run again. An upsert writes just the changed rows, and readers take each
+    key's row with the highest ``precedence``, by default the newest. Every ``snapshot_every``-th
+    batch of a keyed table holds all rows, so readers never go further back than that.
     """
 
     folder: JobFolder
     schema: str
     keys: Sequence[str] = ()
+    precedence: str = "batch"
     snapshot_every: int = 32
 
     def has_batch(self, batch: int) -> bool:
@@ -43,25 +44,28 @@ class BatchTable:
             return
         rows = rows.select(StructType.fromDDL(self.schema).names)
         if batch > 0 and self._is_snapshot(batch):
-            untouched = self.read(before=batch).join(rows, list(self.keys), "left_anti")
-            rows = rows.unionByName(untouched)
+            both = self._versions(before=batch).unionByName(rows.withColumn("batch", F.lit(batch)))
+            rows = latest_per_key(both, self.keys, F.expr(self.precedence)).drop("batch")
         self.folder.write_table(f"batch={batch}", rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before batch ``before``."""
-        spark = self.folder.spark
-        batches = [batch for batch in self.batches() if before is None or batch < before]
-        if not batches:
-            fields = StructType.fromDDL(self.schema)
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return spark.range(0).select(nulls).limit(0)
-        oldest = max(filter(self._is_snapshot, batches), default=0)
-        paths = [self.folder.path(f"batch={batch}") for batch in batches if batch >= oldest]
-        reader = spark.read.schema(f"{self.schema}, batch bigint")
-        rows = reader.option("basePath", self.folder.root).parquet(*paths)
-        if self.keys and len(paths) > 1:
-            rows = latest_per_key(rows, self.keys, "batch")
+        rows = self._versions(before)
+        if self.keys and len(self._batches_in_force(before)) > 1:
+            rows = latest_per_key(rows, self.keys, F.expr(self.precedence))
         return rows.drop("batch")
 
+    def _versions(self, before: int | None) -> DataFrame:
+        spark, schema = self.folder.spark, f"{self.schema}, batch bigint"
+        paths = [self.folder.path(f"batch={batch}") for batch in self._batches_in_force(before)]
+        if not paths:
+            return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(schema).option("basePath", self.folder.root).parquet(*paths)
+
+    def _batches_in_force(self, before: int | None) -> list[int]:
+        batches = [batch for batch in self.batches() if before is None or batch < before]
+        last_snapshot = max(filter(self._is_snapshot, batches), default=0)
+        return [batch for batch in batches if batch >= last_snapshot]
+
     def _is_snapshot(self, batch: int) -> bool:
         return bool(self.keys) and batch % self.snapshot_every == 0

@@ -15,17 +15,12 @@ def interest_profiles(messages: DataFrame, folder: JobFolder) -> StreamJob:
     """Keep each conversation's interests current, with the first turn that mentions them.
 
     The state has one small entry per question, where it waits for its reply or the reply for it.
+    Of two rows for one interest the table keeps the earlier turn, whichever arrives first.
     """
-    profile = ["conv_id", "interest"]
     schema = "conv_id bigint, interest string, first_turn bigint"
-    table = BatchTable(folder.child("interests"), schema, keys=profile)
-
-    def new_or_earlier(questions: DataFrame, batch: int) -> DataFrame:
-        stored = table.read(before=batch).withColumnRenamed("first_turn", "stored_turn")
-        found = chat.first_mentions(questions).join(stored, profile, "left")
-        return found.where("stored_turn IS NULL OR first_turn < stored_turn")
-
-    return StreamJob(chat.merge_facts(chat.question_facts(messages)), table, new_or_earlier)
+    table = BatchTable(folder.child("interests"), schema, ["conv_id", "interest"], precedence="-first_turn")
+    questions = chat.merge_facts(chat.question_facts(messages))
+    return StreamJob(questions, table, lambda changed, _batch: chat.first_mentions(changed))
 
 
 def card_counts(messages: DataFrame, cards: DataFrame, folder: JobFolder) -> StreamJob:

@@ -1,23 +1,36 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
-from newsloom.operators import (
-    components,
-    embeddings,
-    factorization,
-    lexicon,
-    neighbours,
-    partitioning,
-    passes,
-    ranking,
-    sampling,
-    tiles,
-)
+from newsloom.queries.catalog import all_queries
 from newsloom.session import local_session
 from newsloom.sources.folder import JobFolder
 from tests.awkward import write_awkward_tables, write_first_rows
 
+# With these size limits, small tables take the paths that are meant for huge ones.
+LOW_LIMITS = {
+    "cells.MAX_FITTED_CELLS": 3,
+    "components.EDGES_PER_TASK": 50,
+    "embeddings.MAX_TRAINED_WORDS": 200,
+    "embeddings.MAX_BROADCAST_WORDS": 200,
+    "factorization.RATINGS_PER_PART": 400,
+    "lexicon.MAX_INLINE_WORDS": 5,
+    "neighbours.INDEXED_FROM_TILES": 1,
+    "neighbours.TRIAL_QUERIES": 150,
+    "partitioning.MAX_BROADCAST_ROWS": 2,
+    "partitioning.HOT_KEY_ROWS": 60,
+    "partitioning.HOT_KEY_SAMPLE": 1.0,
+    "partitioning.RUN_ROWS": 4,
+    "passes.FAN_IN": 2,
+    "ranking.STRETCH_LENGTH": 32,
+    "sampling.HISTOGRAM_BITS": 2,
+    "silhouette.BLOCK_POINTS": 35,
+    "tiles.TILE_ROWS": 70,
+    "topics.WARM_UP_POINTS": 200,
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -60,24 +73,47 @@ def query_folder(folder, monkeypatch):
     return folder
 
 
+@contextmanager
+def lowered_limits():
+    with pytest.MonkeyPatch.context() as patch:
+        for name, value in LOW_LIMITS.items():
+            patch.setattr(f"newsloom.operators.{name}", value)
+        yield
+
+
 @pytest.fixture
-def low_limits(monkeypatch):
-    """Shrink every size limit, so that small tables take the paths meant for huge ones."""
-    limits = [
-        (components, "EDGES_PER_TASK", 50),
-        (embeddings, "MAX_TRAINED_WORDS", 200),
-        (embeddings, "MAX_BROADCAST_WORDS", 200),
-        (factorization, "RATINGS_PER_PART", 400),
-        (lexicon, "MAX_INLINE_WORDS", 5),
-        (neighbours, "TRIAL_QUERIES", 150),
-        (partitioning, "MAX_BROADCAST_ROWS", 2),
-        (partitioning, "HOT_KEY_ROWS", 60),
-        (partitioning, "HOT_KEY_SAMPLE", 1.0),
-        (partitioning, "RUN_ROWS", 4),
-        (passes, "FAN_IN", 2),
-        (ranking, "STRETCH_LENGTH", 32),
-        (sampling, "HISTOGRAM_BITS", 2),
-        (tiles, "TILE_ROWS", 70),
-    ]
-    for module, name, value in limits:
-        monkeypatch.setattr(module, name, value)
+def low_limits():
+    with lowered_limits():
+        yield
+
+
+def run_selected_queries(request, spark, data_dir):
+    """Run, a few at a time, the query ``name`` of each selected test that uses the calling fixture.
+
+    Returns a function that gives a query's result or raises its error.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    queries = {name: all_queries()[name] for name in (test.callspec.params["name"] for test in tests)}
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        outcomes = {name: pool.submit(run, query) for name, query in queries.items()}
+    return lambda name: outcomes[name].result()
+
+
+@pytest.fixture(scope="session")
+def on_site_tables(request, spark, data_dir):
+    return run_selected_queries(request, spark, data_dir)
+
+
+@pytest.fixture(scope="session")
+def on_awkward_tables(request, spark, awkward_dir):
+    with lowered_limits():
+        return run_selected_queries(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="session")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected_queries(request, spark, empty_dir)

@@ -8,26 +8,26 @@ import pytest
 from newsloom.queries.catalog import all_queries
 from tests.comparing import assert_same_table, run_sql
 
-STATED = [
-    pytest.param(query, statement, id=name)
+STATEMENTS = {
+    name: statement
     for name, query in all_queries().items()
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-]
+}
 
 
-@pytest.mark.parametrize("query, statement", STATED)
-def test_on_the_site_tables(spark, data_dir, query, statement):
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(statement, data_dir))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_the_site_tables(on_site_tables, data_dir, name):
+    assert_same_table(on_site_tables(name), run_sql(STATEMENTS[name], data_dir))
 
 
-@pytest.mark.parametrize("query, statement", STATED)
-def test_on_odd_rows_and_hot_keys(spark, awkward_dir, low_limits, query, statement):
-    assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(statement, awkward_dir))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_rows_and_hot_keys(on_awkward_tables, awkward_dir, name):
+    assert_same_table(on_awkward_tables(name), run_sql(STATEMENTS[name], awkward_dir))
 
 
-@pytest.mark.parametrize("query, statement", STATED)
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert_same_table(query(spark, empty_dir).toArrow(), run_sql(statement, empty_dir))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_empty_tables(on_empty_tables, empty_dir, name):
+    assert_same_table(on_empty_tables(name), run_sql(STATEMENTS[name], empty_dir))
 
 
 @pytest.mark.parametrize(

@@ -3,9 +3,11 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from newsloom.functions.matrices import as_lists
-from newsloom.operators import cells, density, kmeans, neighbours, scaling, silhouette
+from newsloom.operators import density, kmeans, neighbours, scaling, silhouette
+from newsloom.operators.cells import WalledCells
 from newsloom.operators.cluster_choice import sweep_k
 from newsloom.operators.components import connected_components
 from newsloom.operators.topics import Topics, fit_topics
@@ -51,11 +53,25 @@ def test_neighbours_are_exact_far_from_the_origin(spark, offset):
     assert list(nearest.neighbour_id) == list(gaps.argsort(axis=1, kind="stable")[:, 1:4].ravel())
 
 
+@pytest.mark.parametrize("spread", [0.2, 3.0])
+def test_nearest_classmates_are_exact_in_large_groups(spark, monkeypatch, spread):
+    monkeypatch.setattr("newsloom.operators.tiles.TILE_ROWS", 50)
+    matrix = np.rint(blobs(20, 60, spread) * 4)
+    labels = np.repeat(["large", "also large", "small", "alone"], [650, 500, 49, 1])
+    points = as_points(spark, matrix, label=labels).withColumnRenamed("article_id", "id")
+    found = neighbours.nearest_in_groups(points, points, "label", 4).toPandas().sort_values(["id", "rank"])
+
+    gaps = np.where(labels[:, None] == labels, guarantees.distances(matrix, matrix), np.inf)
+    np.fill_diagonal(gaps, np.inf)
+    assert list(found.neighbour_id) == list(gaps[:-1].argsort(axis=1, kind="stable")[:, :4].ravel())
+    assert list(found.label) == list(labels[found.id])
+
+
 def test_well_separated_points_visit_few_cells(spark):
     points = as_points(spark, blobs(30, 200, 0.1)).withColumnRenamed("article_id", "id")
-    centres = cells.fit_cells(points, 6000)
-    visits = points.select(cells.cells_within_reach(points, centres, 0.5).alias("cells"))
-    assert len(centres) > 10 and visits.selectExpr("avg(size(cells))").first()[0] < 1.5
+    walled = WalledCells.fit(points, 6000, n_cells=13)
+    visits = points.select(walled.within_reach(F.lit(0.5)).alias("cells"))
+    assert len(walled.cells) == 13 and visits.selectExpr("avg(size(cells))").first()[0] < 1.5
 
 
 def test_components_of_chains_and_stars(spark, low_limits):
