@@ -46,7 +46,7 @@ class Biases:
     def listing(self) -> DataFrame:
         """The first fit as one row per user and per article."""
         users, articles = (
-            table.selectExpr(f"'{kind}' AS kind", f"{kind}_id entity_id", "n_ratings", "bias[0] bias")
+            table.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS entity_id", "n_ratings", "bias[0] AS bias")
             for kind, table in (("user", self.users), ("article", self.articles))
         )
         return users.union(articles).withColumn("global_mean", F.lit(self.means[0]))

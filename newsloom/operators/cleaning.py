@@ -15,7 +15,7 @@ MAIN_CATEGORIES = 15
 
 def category_counts(rows: DataFrame) -> DataFrame:
     """``(category, n_articles)`` for each non-null category, by exact spelling."""
-    return rows.where("category IS NOT NULL").groupBy("category").agg(F.expr("count(*) n_articles"))
+    return rows.where("category IS NOT NULL").groupBy("category").agg(F.expr("count(*) AS n_articles"))
 
 
 def main_categories(rows: DataFrame, n: int = MAIN_CATEGORIES) -> dict[str, int]:

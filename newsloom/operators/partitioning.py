@@ -55,7 +55,7 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
 
     The copies are made in runs that are dealt over the tasks, so one row may ask for very many.
     """
-    runs = rows.where(f"{times} > 0").selectExpr("*", f"explode(sequence(1, {times}, {RUN_ROWS})) _run")
+    runs = rows.where(f"{times} > 0").selectExpr("*", f"explode(sequence(1, {times}, {RUN_ROWS})) AS _run")
     copies = f"explode(sequence(_run, least({times}, _run + {RUN_ROWS - 1}))) AS {number}"
     return deal(runs, *runs.columns).selectExpr(*rows.columns, copies)
 

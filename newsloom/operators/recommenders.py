@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.vectors import inner_product
 from newsloom.operators.factorization import RatingModel
 from newsloom.operators.neighbours import nearest_except
 from newsloom.operators.partitioning import repeat_rows, salted_join
@@ -25,9 +26,8 @@ def by_predicted_rating(
     One more coordinate gives all articles the same length (Bachrach and others, 2014). The highest
     score is then the smallest distance, and the neighbour search applies.
     """
-    length = "aggregate(factors, 0D, (total, value) -> total + pow(value, 2))"
-    factors = "CAST(factors AS array<double>)"
-    articles = model.articles.selectExpr("*", f"{length} + bias * bias AS squared_length")
+    length, factors = inner_product("factors", "factors"), "CAST(factors AS array<double>)"
+    articles = model.articles.withColumn("squared_length", length + F.expr("bias * bias"))
     longest = articles.agg(F.max("squared_length")).first()[0] or 0.0
     members = articles.withColumn("padding", F.sqrt(longest - F.col("squared_length"))).selectExpr(
         "article_id AS id", f"concat({factors}, array(bias, padding)) AS features"
@@ -35,7 +35,9 @@ def by_predicted_rating(
     queries = model.users.selectExpr("user_id AS id", f"concat({factors}, array(1D, 0D)) AS features")
     nearest = nearest_except(queries, members, _rated_pairs(ratings).selectExpr(_EXCLUDED), n)
 
-    users = model.users.selectExpr("user_id AS id", f"bias + ({length} + 1) / 2 AS own_part")
+    # The inner product is half of the two squared lengths, less half of the squared distance.
+    own_part = F.col("bias") + (length + 1) / 2
+    users = model.users.select(F.col("user_id").alias("id"), own_part.alias("own_part"))
     score = model.mean + longest / 2 + F.expr("own_part - distance * distance / 2")
     scored = nearest.join(users, "id").select("id", "neighbour_id", score.alias("score"))
     ranked = top_per_group(scored, ["id"], [F.desc("score"), "neighbour_id"], n)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,15 +30,16 @@ def apply_to_tiles(
     A tile is named by the integer column ``tile`` together with ``keys``. Consecutive numbers go to
     consecutive tasks, which loads them more evenly than hashing a few large tiles would.
     """
-    arrow_schema, n_tasks = to_arrow_schema(StructType.fromDDL(schema)), task_count(queries.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    n_tasks = task_count(queries.sparkSession)
 
     def apply(tile_queries: pa.Table, tile_members: pa.Table) -> pa.Table:
         if any(pc.count(side["features"]).as_py() == 0 for side in (tile_queries, tile_members)):
             return arrow_schema.empty_table()
         return pa.table(kernel(tile_queries, tile_members)).cast(arrow_schema)
 
-    def by_tile(side: DataFrame):
-        # Fresh column names keep the sides apart when both come from one DataFrame.
+    def by_tile(side: DataFrame) -> GroupedData:
+        # Naming the columns anew keeps the sides apart when both come from one DataFrame.
         own = side.toDF(*side.columns).withColumn("task", F.expr(f"int(pmod(tile, {n_tasks}))"))
         return own.repartitionById(n_tasks, "task").groupBy("task", "tile", *keys)
 
@@ -65,21 +66,25 @@ def compare_in_cells(
     )
     oversized = broadcast_if_small(shards.where("bigint(query_shards) * member_shards > 1"))
 
-    def own(side: str, key: str) -> Column:
-        return F.expr(f"pmod(hash({key}), coalesce({side}_shards, 1)) AS {side}_shard")
-
-    def every(side: str) -> Column:
-        return F.expr(f"explode(sequence(0, coalesce({side}_shards, 1) - 1)) AS {side}_shard")
+    is_numbered = dict(members.dtypes)["cell"] == "int"
+    first_tile = F.col("cell") if is_numbered else F.hash("cell")
+    tile = first_tile + F.expr("bigint(query_shard) * coalesce(member_shards, 1) + member_shard")
 
     def sharded(rows: DataFrame, *shard_columns: Column) -> DataFrame:
-        first_tile = "cell" if dict(rows.dtypes)["cell"] == "int" else "pmod(hash(cell), 1000003)"
-        tile = f"{first_tile} + bigint(query_shard) * coalesce(member_shards, 1) + member_shard"
         placed = rows.join(oversized, "cell", "left").select("*", *shard_columns)
-        return placed.selectExpr(*rows.columns, f"{tile} AS tile")
+        return placed.select(*rows.columns, tile.alias("tile"))
 
-    queries = sharded(queries, own("query", "id"), every("member"))
-    members = sharded(members, every("query"), own("member", "id"))
+    queries = sharded(queries, _own_shard("query", "id"), _every_shard("member"))
+    members = sharded(members, _every_shard("query"), _own_shard("member", "id"))
     if marked_pairs is not None:
-        marks = sharded(marked_pairs, own("query", "query_id"), own("member", "id"))
+        marks = sharded(marked_pairs, _own_shard("query", "query_id"), _own_shard("member", "id"))
         members = members.unionByName(marks, allowMissingColumns=True)
     return apply_to_tiles(queries, members, ["cell"], kernel, schema)
+
+
+def _own_shard(side: str, key: str) -> Column:
+    return F.expr(f"pmod(hash({key}), coalesce({side}_shards, 1)) AS {side}_shard")
+
+
+def _every_shard(side: str) -> Column:
+    return F.expr(f"explode(sequence(0, coalesce({side}_shards, 1) - 1)) AS {side}_shard")

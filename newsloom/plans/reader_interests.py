@@ -46,7 +46,7 @@ class ReaderInterests:
         self.questions.write(changed, batch)
 
         mentions = chat.mentions(changed).where("user_id IS NOT NULL")
-        gains = _sum_up(mentions.selectExpr(*_PROFILE, "1L n_messages", "sent_at first_sent_at"))
+        gains = _sum_up(mentions.selectExpr(*_PROFILE, "1L AS n_messages", "sent_at AS first_sent_at"))
         stored = self.profiles.read(before=batch).join(gains, _PROFILE, "left_semi")
         self.profiles.write(_sum_up(gains.unionByName(stored)), batch)
 

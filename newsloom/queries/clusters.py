@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.json_text import as_file_line
+from newsloom.functions.vectors import constant_array
 from newsloom.operators import density, neighbours, silhouette
 from newsloom.operators.cluster_choice import summarize_density, sweep_k
 from newsloom.operators.explain import keyword_lists
@@ -45,7 +47,7 @@ def feed_to_clusters_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = JobFolder.fresh(spark, "feed_chain")
     # The chain knows a line by its position in the files, which leads back to its captured id.
     lines = numbered(read_table(spark, data_dir, "feed_lines"), ["line_id"], "article_id")
-    folder.write_lines("feed.json", lines.select("line"))
+    folder.write_lines("feed.json", lines.select(as_file_line("line")))
     rules, stop_words = inputs.cleaning_lexicon(spark, data_dir), inputs.stop_list(spark, data_dir)
     labelled = run_feed_chain(spark, folder.path("feed.json"), folder.root, rules, stop_words)
     return labelled.join(lines, "article_id").select(
@@ -99,9 +101,10 @@ def nearest_centroid_assignment(spark: SparkSession, data_dir: str) -> DataFrame
     """Each article's nearest category centre, and whether that is its own category."""
     points = inputs.points_with_category(spark, data_dir)
     categories, centres = category_centres(points)
-    name = F.get(F.lit(categories).cast("array<string>"), "cluster")
-    return centres.assign(points).withColumn("centre_category", name).selectExpr(
-        "article_id", "cluster", "centre_category", "distance", "category <=> centre_category is_own"
+    name = F.get(constant_array(categories, "string"), "cluster")
+    assigned = centres.assign(points).withColumn("centre_category", name)
+    return assigned.selectExpr(
+        "article_id", "cluster", "centre_category", "distance", "category <=> centre_category AS is_own"
     )
 
 
@@ -121,7 +124,7 @@ def silhouette_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories' mean silhouette within 0.01, at a cost that is linear in the points."""
     points = materialize(inputs.categorized_points(spark, data_dir))
-    sizes = materialize(points.selectExpr("count(*) n_points", "count(DISTINCT category) n_groups"))
+    sizes = materialize(points.selectExpr("count(*) AS n_points", "count(DISTINCT category) AS n_groups"))
     mean = silhouette.estimate_silhouette(points, "category") if sizes.first().n_groups > 1 else None
     return sizes.withColumn("silhouette", F.lit(mean).cast("double"))
 

@@ -9,7 +9,7 @@ from newsloom.operators.classifiers import CategoryClassifier
 from newsloom.operators.cleaning import handle_missing
 from newsloom.operators.corpus import MIN_WORDS, clean_texts
 from newsloom.operators.feed import line_records, parse_records
-from newsloom.operators.labelled_text import WORDS_AND_PAIRS, TextFeatures
+from newsloom.operators.labelled_text import WORDS_AND_PAIRS
 from newsloom.operators.tfidf import weight_vectors
 from newsloom.sources.batch_table import BatchTable
 from newsloom.sources.folder import JobFolder
@@ -55,16 +55,12 @@ def cleaned_feed(lines: DataFrame, lexicon: DataFrame, folder: JobFolder) -> Str
 
 
 def categorized_feed(
-    lines: DataFrame,
-    classifier: CategoryClassifier,
-    stop_words: DataFrame,
-    folder: JobFolder,
-    features: TextFeatures = WORDS_AND_PAIRS,
+    lines: DataFrame, classifier: CategoryClassifier, stop_words: DataFrame, folder: JobFolder
 ) -> StreamJob:
     """Append a predicted category for each delivered article with a headline and a description."""
 
     def categorize(texts: DataFrame, _batch: int) -> DataFrame:
-        documents = features.terms(texts, "line_id", stop_words)
+        documents = WORDS_AND_PAIRS.terms(texts, "line_id", stop_words)
         keys = ["line_id", "category"]
         return classifier.predict(weight_vectors(documents, keys, classifier.vocabulary, sublinear=True))
 

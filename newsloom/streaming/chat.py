@@ -29,7 +29,7 @@ def card_counts(messages: DataFrame, cards: DataFrame, folder: JobFolder) -> Str
         "categories", "posexplode(categories) AS (piece, category)"
     )
     # Streams cannot count distinct values; a message's first mention of a category stands for it.
-    pieces = pieces.selectExpr("category", "array_position(categories, category) = piece + 1 is_first")
+    pieces = pieces.selectExpr("category", "array_position(categories, category) = piece + 1 AS is_first")
     displays = pieces.join(cards, "category").groupBy("card_id", "category")
     counts = displays.agg(F.expr("count(*) AS n_displays"), F.expr("count_if(is_first) AS n_messages"))
     schema = "card_id bigint, category string, n_displays bigint, n_messages bigint"

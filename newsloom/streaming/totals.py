@@ -31,6 +31,6 @@ def article_ratings(rating_log: DataFrame, folder: JobFolder) -> StreamJob:
 def cluster_totals(vectors: DataFrame, centres: Centres, folder: JobFolder) -> StreamJob:
     """Assign arriving vectors to fixed centres, and keep each cluster's size and inertia current."""
     clusters = centres.assign(usable_points(vectors)).groupBy("cluster")
-    totals = clusters.agg(F.expr("count(*) AS n_points"), F.expr("sum(distance * distance) inertia"))
+    totals = clusters.agg(F.expr("count(*) AS n_points"), F.expr("sum(distance * distance) AS inertia"))
     schema = "cluster int, n_points bigint, inertia double"
     return StreamJob(totals, BatchTable(folder.child("cluster_totals"), schema, keys=["cluster"]))

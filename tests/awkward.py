@@ -52,7 +52,9 @@ ODD_FILES = {
     ],
     "blank lines+%20=1.json": ["", '{"link": "b1"}', " \t", '{"link": "b1"}'],
     "007": ['[{"link": "a1"}, 5, null, [{"link": "inner"}], "a, ]string", {"link": "a2"}]'],
-    "hanging.json": ["", " [{", '"link": "h1", "headline": "}, {\\""', "}, {", '"link": "h2"}', ",{}", "] ", ""],
+    "hanging.json": ["", " [{", '"headline": "}, {\\""', "}, {", '"link": "h2"}', ",{}", "] ", ""],
+    "": ['\N{BYTE ORDER MARK}{"link": "marked"}', '{"link":\n"two lines"}'],
+    "caf\xe9/\N{ROCKET}:*?%25.json": ['{"link": "odd name"}'],
     "empty_array.json": ["[", "]"],
     "last_comma.json": ["[", '{"link": "c1"},', '{"link": "c2"}', ",", "]"],
     "no_comma.json": ["[", '{"link": "n1"}', '{"link": "n2"}', "]"],

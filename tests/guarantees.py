@@ -388,7 +388,8 @@ def smote_oversample(result, data_dir):
 
     nearest = frame(clusters_sql.SAME_CATEGORY_NEIGHBOURS, data_dir)
     assert len(synthetic.merge(nearest, on=["article_id", "category", "neighbour_id"])) == len(synthetic)
-    near, far = (matrix[points.article_id.searchsorted(synthetic[end])] for end in ("article_id", "neighbour_id"))
+    near = matrix[points.article_id.searchsorted(synthetic.article_id)]
+    far = matrix[points.article_id.searchsorted(synthetic.neighbour_id)]
     gaps = synthetic.gap.to_numpy()[:, None]
     np.testing.assert_allclose(stacked(synthetic.features), near + gaps * (far - near), atol=1e-12)
     assert 0 <= gaps.min() and gaps.max() <= 1 and gaps.mean() == pytest.approx(0.5, abs=0.1)
@@ -432,7 +433,8 @@ def factorization_cross_validation(result, data_dir):
 def recommend_top_n(result, data_dir):
     ratings = valid_ratings(data_dir)
     unrated = ratings.article_id.nunique() - ratings.groupby("user_id").article_id.nunique()
-    assert result.groupby("user_id").article_id.nunique().to_dict() == unrated[unrated > 0].clip(upper=10).to_dict()
+    expected = unrated[unrated > 0].clip(upper=10)
+    assert result.groupby("user_id").article_id.nunique().to_dict() == expected.to_dict()
     assert result.merge(ratings).empty and np.isfinite(result.score).all()
     assert_ranked(result, "user_id", ["score", "article_id"], [False, True])
 

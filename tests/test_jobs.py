@@ -90,7 +90,8 @@ def test_training_fails_on_a_malformed_line(spark, small_dir, article_file, fold
 
 def test_training_skips_ratings_that_lack_columns(spark, small_dir, article_file, folder):
     rating_log = read_table(spark, small_dir, "ratings").drop("user_id")
-    recipe, stop_words = replace(training.WEIGHTED, learners=[LinearSvm()]), inputs.stop_list(spark, small_dir)
+    recipe = replace(training.WEIGHTED, learners=[LinearSvm()])
+    stop_words = inputs.stop_list(spark, small_dir)
     scores = training.run_training(spark, article_file(), folder.root, stop_words, rating_log, recipe, 100)
     (score,) = scores.collect()
     assert score.model == "linear_svm" and score.is_best and 10 <= score.n_scored <= 20
@@ -128,7 +129,8 @@ def test_strict_loading_writes_nothing_of_a_rejected_file(spark, awkward_dir, fo
     restore_feed(read_table(spark, awkward_dir, "feed_lines"), folder.path("feed"))
     run("load-feed --strict", input=folder.path("feed"), output=folder.root)
     accepted = folder.read_table("files").where("accepted").select("file_name", "n_lines")
-    assert dict(folder.read_table("records").groupBy("file_name").count().collect()) == dict(accepted.collect())
+    loaded = folder.read_table("records").groupBy("file_name").count()
+    assert dict(loaded.collect()) == dict(accepted.collect())
 
 
 @pytest.mark.parametrize(

@@ -44,17 +44,18 @@ def test_expression(spark, expression, value, expected):
 
 
 def test_words_are_rewritten_in_place(spark):
-    rows = spark.sql("VALUES (1, array('b', 'x', 'a'), 'kept', array('a', 'c')), (2, array(), NULL, array('x'))")
+    rows = {"id": [1, 2], "title": [["b", "x", "a"], []], "note": ["kept", None], "body": [["a", "c"], ["x"]]}
     rules = spark.sql("VALUES ('a', 'x'), ('x', NULL)").toDF("word", "replacement")
-    rewritten = lexicon.rewrite_words(rows.toDF("id", "title", "note", "body"), "id", ["title", "body"], rules)
+    rewritten = lexicon.rewrite_words(spark.createDataFrame(pa.table(rows)), "id", ["title", "body"], rules)
     assert sorted(rewritten.collect()) == [(1, ["b", "x"], "kept", ["x", "c"]), (2, [], None, [])]
 
 
 def test_vocabulary_limits_are_inclusive_and_ties_alphabetical(spark):
-    terms = "filter(array('all', if(id < 17, 'most', NULL), if(id < 5, 'b', NULL), if(id < 5, 'a', NULL),"
-    documents = spark.range(20).selectExpr(f"{terms} if(id < 4, 'rare', NULL)), t -> t IS NOT NULL) AS terms")
-    vocabulary = fit_vocabulary(documents, VocabularyLimits(2, min_documents=5, max_document_percent=85))
-    assert sorted(vocabulary.terms.select("term_index", "term", "df").collect()) == [(0, "a", 5), (1, "most", 17)]
+    n_documents = {"all": 20, "most": 17, "b": 5, "a": 5, "rare": 4}
+    terms = [[term for term, n in n_documents.items() if at < n] for at in range(20)]
+    limits = VocabularyLimits(max_terms=2, min_documents=5, max_document_percent=85)
+    kept = fit_vocabulary(spark.createDataFrame(pa.table({"terms": terms})), limits).terms
+    assert sorted(kept.select("term_index", "term", "df").collect()) == [(0, "a", 5), (1, "most", 17)]
 
 
 def test_gaps_are_filled_by_type(spark):
