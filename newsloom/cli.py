@@ -161,7 +161,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("newsloom").setLevel(logging.INFO)
-    args.job(build_session(f"newsloom {args.job.__name__}"), args)
+    spark = build_session(f"newsloom {args.job.__name__}")
+    adds_to_output = args.job in (merge_feed, chain, reader_interests, stream, query)
+    if not adds_to_output and JobFolder(spark, args.output).names():
+        raise SystemExit(f"{args.output} is not empty; name a new output folder.")
+    args.job(spark, args)
 
 
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:

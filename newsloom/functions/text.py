@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from string import ascii_letters
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ WHITE_SPACE = r"\p{IsWhite_Space}"
 # What cleaning deletes: markup tags within one line, web addresses, and all but letters.
 TAG = r"<[^\n>]*+>"
 ADDRESS = rf"(?:http|www)[^{WHITE_SPACE}]+"
-NON_LETTERS = rf"[^a-zA-Z{WHITE_SPACE}]+"
+NON_LETTERS = rf"[^{ascii_letters} {WHITE_SPACE}]+"
 
 # Fused word pairs that are split after their third letter.
 CONTRACTIONS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from newsloom.operators.kmeans import N_CLUSTERS, fit_kmeans
 from newsloom.operators.tfidf import Vocabulary
 from newsloom.plans.clustering import write_keywords
 from newsloom.plans.features import SVD_FEATURES, write_svd_features
-from newsloom.session import cached, concurrently, materialize
+from newsloom.session import cached, materialize
 from newsloom.sources.folder import JobFolder
 from newsloom.sources.json_files import read_feed
 from newsloom.sources.tables import ARTICLE_FIELDS
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 
 CORPUS = "corpus"
 LABELS = "labels"
+LABELLED_CORPUS = "labelled_corpus.csv"
 
 
 def run_feed_chain(
@@ -35,40 +37,49 @@ def run_feed_chain(
 ) -> DataFrame:
     """From JSON-lines files to the clustered corpus. ``article_id`` is a line's number in the feed.
 
-    Each stage writes its table last and the next stage reads only that table. Running again with
-    the same ``output_path`` therefore skips the finished stages and redoes a half-written one.
+    A stage is finished once its last output is, and the next stage reads only what is stored. Running
+    again with the same ``output_path`` skips the finished stages and redoes a half-written one.
     """
     folder = JobFolder(spark, output_path)
+    prepared = _stage(folder.child("preparation"), CORPUS, partial(_write_corpus, feed_path, lexicon))
+    documents = prepared.read_table(CORPUS).withColumn("terms", plain_words("combined_text"))
 
-    def stage(table: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if folder.has(table):
-            log.info("Reusing the finished stage %s.", table)
-            return folder.read_table(table)
-        return build()
-
-    corpus = stage(CORPUS, lambda: _write_corpus(folder, read_feed(spark, feed_path), lexicon))
-    documents = corpus.withColumn("terms", plain_words("combined_text"))
-    features = stage(SVD_FEATURES, lambda: write_svd_features(folder, documents, stop_words))
-    labels = stage(LABELS, lambda: _write_labels(folder, features, k))
-
-    labelled = documents.join(labels, "article_id")
-    concurrently(
-        spark,
-        lambda: folder.write_csv("labelled_corpus.csv", labelled.drop("terms")),
-        lambda: write_keywords(folder, labelled, "cluster", Vocabulary.load(folder)),
-    )
+    write_features = partial(write_svd_features, documents=documents, stop_words=stop_words)
+    features = _stage(folder.child("features"), SVD_FEATURES, write_features)
+    points = features.read_table(SVD_FEATURES).select("article_id", "features")
+
+    clusters = _stage(folder.child("clusters"), LABELS, partial(_write_labels, points, k))
+    labelled = documents.join(clusters.read_table(LABELS), "article_id")
+
+    _stage(folder.child("reports"), LABELLED_CORPUS, partial(_write_reports, labelled, features))
     return labelled.drop("terms")
 
 
-def _write_corpus(folder: JobFolder, lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _stage(folder: JobFolder, last_output: str, write: Callable[[JobFolder], object]) -> JobFolder:
+    """The folder of the stage's finished attempt; ``write`` fills a new one if there is none."""
+    if finished := folder.finished_attempt(last_output):
+        log.info("Reusing %s.", finished.root)
+        return finished
+    attempt = folder.new_attempt()
+    write(attempt)
+    return attempt
+
+
+def _write_corpus(feed_path: str, lexicon: DataFrame, folder: JobFolder) -> None:
+    lines = read_feed(folder.spark, feed_path)
     parsed = materialize(parse_records(lines).select("line_id", "is_record", *ARTICLE_FIELDS))
     folder.write_figures("skipped.txt", {"Skipped lines": parsed.where("NOT is_record").count()})
     articles = parsed.where("is_record").selectExpr("line_id AS article_id", *ARTICLE_FIELDS)
-    return folder.write_table(CORPUS, prepare_corpus(articles, lexicon))
+    folder.write_table(CORPUS, prepare_corpus(articles, lexicon))
 
 
-def _write_labels(folder: JobFolder, features: DataFrame, k: int) -> DataFrame:
-    with cached(features.select("article_id", "features")) as points:
+def _write_labels(points: DataFrame, k: int, folder: JobFolder) -> None:
+    with cached(points):
         centres = fit_kmeans(points, k)
         centres.save(folder)
-        return folder.write_table(LABELS, centres.assign(points).drop("features"))
+        folder.write_table(LABELS, centres.assign(points).drop("features"))
+
+
+def _write_reports(labelled: DataFrame, models: JobFolder, folder: JobFolder) -> None:
+    write_keywords(folder, labelled, "cluster", Vocabulary.load(models))
+    folder.write_csv(LABELLED_CORPUS, labelled.drop("terms"))

@@ -44,7 +44,10 @@ def merge_feed_into_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def articles_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive after a hand-over as CSV: unchanged, but for empty strings turning null."""
+    """The archive after a hand-over as CSV: unchanged, but for empty strings turning null.
+
+    The folder is this run's own, so the CSV output replaces any earlier one in it.
+    """
     folder = JobFolder.fresh(spark, "articles_csv")
     folder.write_csv("articles.csv", inputs.spread_table(spark, data_dir, "articles"))
     return read_csv(spark, folder.path("articles.csv"), SCHEMAS["articles"])

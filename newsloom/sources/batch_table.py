@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from newsloom.operators.ranking import latest_per_key
 from newsloom.sources.folder import JobFolder
 
+_ROWS = "rows"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -31,41 +33,49 @@ class BatchTable:
     snapshot_every: int = 32
 
     def has_batch(self, batch: int) -> bool:
-        return self.folder.has(f"batch={batch}")
+        return self._finished(batch) is not None
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        matches = (re.fullmatch(r"batch=(\d+)", name) for name in self.folder.names())
-        return sorted(filter(self.has_batch, (int(match[1]) for match in matches if match)))
+        return [batch for batch in self._started() if self.has_batch(batch)]
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows``, at most one per key, as batch ``batch`` unless it is already stored."""
         if self.has_batch(batch):
             return
-        rows = rows.select(StructType.fromDDL(self.schema).names)
+        rows = rows.selectExpr(*StructType.fromDDL(self.schema).names, f"bigint({batch}) AS batch")
         if batch > 0 and self._is_snapshot(batch):
-            both = self._versions(before=batch).unionByName(rows.withColumn("batch", F.lit(batch)))
-            rows = latest_per_key(both, self.keys, F.expr(self.precedence)).drop("batch")
-        self.folder.write_table(f"batch={batch}", rows)
+            rows = self._winners(self._scan(self._paths_in_force(before=batch)).unionByName(rows))
+        self.folder.child(f"batch-{batch}").new_attempt().write_table(_ROWS, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before batch ``before``."""
-        rows = self._versions(before)
-        if self.keys and len(self._batches_in_force(before)) > 1:
-            rows = latest_per_key(rows, self.keys, F.expr(self.precedence))
-        return rows.drop("batch")
-
-    def _versions(self, before: int | None) -> DataFrame:
-        spark, schema = self.folder.spark, f"{self.schema}, batch bigint"
-        paths = [self.folder.path(f"batch={batch}") for batch in self._batches_in_force(before)]
-        if not paths:
-            return spark.createDataFrame([], schema).limit(0)
-        return spark.read.schema(schema).option("basePath", self.folder.root).parquet(*paths)
-
-    def _batches_in_force(self, before: int | None) -> list[int]:
-        batches = [batch for batch in self.batches() if before is None or batch < before]
-        last_snapshot = max(filter(self._is_snapshot, batches), default=0)
-        return [batch for batch in batches if batch >= last_snapshot]
+        paths = self._paths_in_force(before)
+        rows = self._scan(paths)
+        return (self._winners(rows) if self.keys and len(paths) > 1 else rows).drop("batch")
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, F.expr(self.precedence))
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.folder.spark.read.schema(f"{self.schema}, batch bigint").parquet(*paths)
+
+    def _paths_in_force(self, before: int | None) -> list[str]:
+        """The finished batches from the newest back to the last snapshot."""
+        paths = []
+        for batch in reversed(self._started()):
+            if (before is None or batch < before) and (attempt := self._finished(batch)):
+                paths.append(attempt.path(_ROWS))
+                if self._is_snapshot(batch):
+                    break
+        return paths
+
+    def _started(self) -> list[int]:
+        matches = (re.fullmatch(r"batch-(\d+)", name) for name in self.folder.names())
+        return sorted(int(match[1]) for match in matches if match)
+
+    def _finished(self, batch: int) -> JobFolder | None:
+        return self.folder.child(f"batch-{batch}").finished_attempt(_ROWS)
 
     def _is_snapshot(self, batch: int) -> bool:
         return bool(self.keys) and batch % self.snapshot_every == 0

@@ -43,17 +43,18 @@ def csv_columns(spark: SparkSession, path: str) -> list[str]:
 class JobFolder:
     """Named outputs under one root, on any file system that Spark can write.
 
-    Writing an output again replaces that output alone. The root and whatever else lies in it are
-    left as they are.
+    Nothing in a folder named by the caller is ever removed: writing an output that exists is an
+    error. Only in a folder that ``fresh`` made for this run does a new output replace an earlier one.
     """
 
     spark: SparkSession
     root: str
+    mode: str = "errorifexists"
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> JobFolder:
         """A new folder for one run of ``job``, inside the cluster's shared folder."""
-        folder = cls(spark, f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}")
+        folder = cls(spark, f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}", mode="overwrite")
         log.info("%s writes to %s", job, folder.root)
         return folder
 
@@ -61,7 +62,16 @@ class JobFolder:
         return f"{self.root.rstrip('/')}/{name}"
 
     def child(self, name: str) -> JobFolder:
-        return JobFolder(self.spark, self.path(name))
+        return JobFolder(self.spark, self.path(name), self.mode)
+
+    def new_attempt(self) -> JobFolder:
+        """An unused subfolder, in which work that was cut off can be done again."""
+        return self.child(f"attempt-{uuid.uuid4().hex[:12]}")
+
+    def finished_attempt(self, last_output: str) -> JobFolder | None:
+        """The attempt that got as far as finishing ``last_output``, if any did."""
+        attempts = (self.child(name) for name in self.names() if name.startswith("attempt-"))
+        return next((attempt for attempt in attempts if attempt.has(last_output)), None)
 
     def names(self) -> list[str]:
         """The entries directly under the root, finished or not."""
@@ -77,7 +87,7 @@ class JobFolder:
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write Parquet and return the stored table, which later steps read at no further cost."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+        rows.write.parquet(self.path(name), mode=self.mode)
         return self.read_table(name, rows.schema)
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -86,15 +96,15 @@ class JobFolder:
 
     def write_csv(self, name: str, rows: DataFrame, header: bool = True) -> None:
         writer = rows.write.options(**CSV_DIALECT)
-        writer.csv(self.path(name), mode="overwrite", header=header, emptyValue="")
+        writer.csv(self.path(name), mode=self.mode, header=header, emptyValue="")
 
     def write_json(self, name: str, rows: DataFrame) -> None:
         """Write one JSON object per line, null fields included."""
-        rows.write.json(self.path(name), mode="overwrite", ignoreNullFields=False)
+        rows.write.json(self.path(name), mode=self.mode, ignoreNullFields=False)
 
     def write_lines(self, name: str, lines: DataFrame) -> None:
         """Write a one-column DataFrame as text; the part files keep its order."""
-        lines.write.mode("overwrite").text(self.path(name))
+        lines.write.mode(self.mode).text(self.path(name))
 
     def write_figures(self, name: str, figures: Mapping[str, object]) -> None:
         """Log a handful of figures and write them as 'key: value' lines."""

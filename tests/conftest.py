@@ -34,7 +34,7 @@ LOW_LIMITS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    return local_session(cores=4)
+    return local_session(settings={"spark.master": "local[*]"})
 
 
 @pytest.fixture(scope="session")

@@ -122,12 +122,14 @@ def test_the_chain_resumes_to_the_same_rows(spark, small_dir, folder, monkeypatc
     assert_same_table(run_chain("resumed").toArrow(), unbroken)
     assert [attempts.count(stage) for stage in stages] == [2, 2, 2]
     n_bad = sum(run_sql(corpus_sql.LOAD_FEED_STRICT, small_dir)["n_bad"].to_pylist())
-    assert read_figures(folder.child("resumed"), "skipped.txt") == {"Skipped lines": str(n_bad)}
+    prepared = folder.child("resumed/preparation")
+    assert len(prepared.names()) == 2
+    assert read_figures(prepared.finished_attempt("corpus"), "skipped.txt") == {"Skipped lines": str(n_bad)}
 
 
-def test_strict_loading_writes_nothing_of_a_rejected_file(spark, awkward_dir, folder):
-    restore_feed(read_table(spark, awkward_dir, "feed_lines"), folder.path("feed"))
-    run("load-feed --strict", input=folder.path("feed"), output=folder.root)
+def test_strict_loading_writes_nothing_of_a_rejected_file(spark, awkward_dir, folder, tmp_path):
+    restore_feed(read_table(spark, awkward_dir, "feed_lines"), str(tmp_path / "feed"))
+    run("load-feed --strict", input=tmp_path / "feed", output=folder.root)
     accepted = folder.read_table("files").where("accepted").select("file_name", "n_lines")
     loaded = folder.read_table("records").groupBy("file_name").count()
     assert dict(loaded.collect()) == dict(accepted.collect())
@@ -137,11 +139,17 @@ def test_strict_loading_writes_nothing_of_a_rejected_file(spark, awkward_dir, fo
     "job, table",
     [
         ("replay-chat", "history"),
-        ("reader-interests --batch=0", "profiles/batch=0"),
-        ("stream card-counts", "card_counts/batch=0"),
+        ("reader-interests --batch=0", "profiles/batch-0/*/rows"),
+        ("stream card-counts", "card_counts/batch-0/*/rows"),
         ("query rating_distribution", "rating_distribution"),
     ],
 )
 def test_a_command_fills_its_output_folder(small_dir, folder, job, table):
     run(job, tables=small_dir, output=folder.root)
     assert not folder.read_table(table).isEmpty()
+
+
+def test_a_command_refuses_a_used_output_folder(spark, small_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(SystemExit, match="not empty"):
+        run("replay-chat", tables=small_dir, output=tmp_path)

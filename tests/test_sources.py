@@ -20,7 +20,8 @@ TRICKY_TEXT = st.none() | st.text(TRICKY, max_size=6) | st.text(max_size=6)
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck), database=None)
 @given(rows=st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT), min_size=60, max_size=80))
-def test_any_text_survives_csv(spark, folder, rows):
+def test_any_text_survives_csv(spark, rows):
+    folder = JobFolder.fresh(spark, "csv")
     first, last = (pa.array(column, pa.string()) for column in zip(*rows))
     table = spark.createDataFrame(pa.table({"id": range(len(rows)), "first": first, "last": last}))
     folder.write_csv("texts.csv", table)
@@ -28,13 +29,18 @@ def test_any_text_survives_csv(spark, folder, rows):
     assert found == [(at, a or None, b or None) for at, (a, b) in enumerate(rows)]
 
 
-def test_writing_again_leaves_other_files_alone(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("kept")
-    folder = JobFolder(spark, str(tmp_path))
+def test_nothing_is_replaced_in_the_callers_folder(folder):
+    folder.write_matrix("model", np.eye(5))
+    with pytest.raises(PySparkException, match="already exists"):
+        folder.write_matrix("model", np.eye(2))
+    assert (folder.read_matrix("model") == np.eye(5)).all()
+
+
+def test_a_run_may_replace_its_own_output(spark):
+    folder = JobFolder.fresh(spark, "job")
     for size in (5, 2):
-        folder.write_matrix("model", np.eye(size))
-    assert (folder.read_matrix("model") == np.eye(2)).all()
-    assert folder.names() == ["model", "notes.txt"]
+        folder.write_csv("ids.csv", spark.range(size))
+    assert sorted(read_csv(spark, folder.path("ids.csv"), "id bigint").collect()) == [(0,), (1,)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -116,7 +116,7 @@ def test_merging_deliveries_again_changes_nothing(spark, awkward_dir, folder):
         store.start_from(read_table(spark, awkward_dir, "articles"))
         store.merge(read_table(spark, awkward_dir, "feed_lines"))
     assert_same_table(store.read().toArrow(), run_sql(corpus_sql.MERGE_FEED_INTO_ARTICLES, awkward_dir))
-    assert store.table.folder.read_table("batch=2").isEmpty()
+    assert store.table.folder.read_table("batch-2/*/rows").isEmpty()
 
 
 def test_a_table_upserts_across_snapshots(spark, folder):
@@ -126,13 +126,13 @@ def test_a_table_upserts_across_snapshots(spark, folder):
         table.write(spark.range(batch, batch + 2).selectExpr("id AS key", f"{batch} AS value"), batch)
     assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
     assert dict(table.read(before=2).collect()) == {0: 0, 1: 1, 2: 1}
-    assert all("batch=2" in path or "batch=3" in path for path in table.read().inputFiles())
+    assert all("batch-2" in path or "batch-3" in path for path in table.read().inputFiles())
 
 
 def test_a_half_written_batch_is_unseen_and_redone(spark, folder):
     table = BatchTable(folder, "id bigint")
     unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(folder.path("batch=0"))
+    unmarked.parquet(folder.child("batch-0").new_attempt().path("rows"))
     assert table.read().count() == 0
     table.write(spark.range(3), 0)
     table.write(spark.range(9), 0)
