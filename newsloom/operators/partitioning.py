@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
 HOT_KEY_ROWS = 50_000
 RUN_ROWS = 10_000
 HOT_KEY_SAMPLE = 0.01
+TASK_BYTES = 32 << 20
 SALT = "_salt"
 _MAX_HOT_KEYS = 1000
 _SALTS_PER_TASK = 4
@@ -29,6 +30,11 @@ def tasks_for(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int
     return max(2, busy_cores, math.ceil(n_rows / most_rows))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``; for a stored table, that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def deal(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle ``rows`` over all tasks by ``keys``, ahead of work that outweighs their size."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
@@ -37,7 +43,7 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a table of a few small files out to all cores; leave a large one as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
+    if len(rows.inputFiles()) >= cores or estimated_bytes(rows) > cores * TASK_BYTES:
         return rows
     return rows.repartition(cores, *keys)
 
