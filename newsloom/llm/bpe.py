@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Mapping
+from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # No pre-token reaches across the start of a space that a word follows.
 _WORD_START = re.compile(r" (?=\S)")
 _MERGED_AWAY = -1
+_POSITION_BITS = 32
+_POSITION_MASK = 2**_POSITION_BITS - 1
 _DECODED_ROWS = 256
 
 
@@ -77,30 +80,43 @@ class BpeCodec:
         return round_trip(text)
 
 
-def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply ``merges``, which give a pair's rank and new symbol: lowest rank first, leftmost on ties.
+class MergeTable:
+    """The ``(left, right, merged)`` symbols of all merges, in order of rank."""
 
-    The symbols form a doubly linked list, and a priority queue holds the mergeable pairs. An entry
-    whose pair has changed since it was queued is stale and skipped. ``symbols`` is used up.
-    """
-    symbols.append(_MERGED_AWAY)
-    queue = [(merges[pair], at, pair) for at, pair in enumerate(pairwise(symbols)) if pair in merges]
-    heapify(queue)
-    # The added last symbol merges with nothing and closes the list at both ends.
-    preceding, following = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-    while queue:
-        (_, merged), at, pair = heappop(queue)
-        partner = following[at]
-        if (symbols[at], symbols[partner]) != pair:
-            continue
-        symbols[at], symbols[partner] = merged, _MERGED_AWAY
-        before, after = preceding[at], following[partner]
-        following[at], preceding[after] = after, at
-        if merge := merges.get(pair := (symbols[before], merged)):
-            heappush(queue, (merge, before, pair))
-        if merge := merges.get(pair := (merged, symbols[after])):
-            heappush(queue, (merge, at, pair))
-    return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
+    def __init__(self, merges: Sequence[tuple[int, int, int]], n_symbols: int):
+        self._merged = [merged for _, _, merged in merges]
+        # The extra last entry serves ``_MERGED_AWAY``, which merges with nothing.
+        self._ranks = [{} for _ in range(n_symbols + 1)]
+        for rank, (left, right, _) in enumerate(merges):
+            self._ranks[left][right] = rank << _POSITION_BITS
+
+    def apply(self, symbols: list[int]) -> list[int]:
+        """Merge as long as possible: lowest rank first, leftmost on ties. ``symbols`` is used up.
+
+        The symbols form a doubly linked list, and a priority queue holds rank and position of the
+        mergeable pairs. An entry whose pair has changed since it was queued is stale and skipped.
+        """
+        ranks, merged_by_rank = self._ranks, self._merged
+        queue = [ranks[left][right] + at for at, (left, right) in enumerate(pairwise(symbols)) if right in ranks[left]]
+        heapify(queue)
+        # This symbol closes the list at both ends.
+        symbols.append(_MERGED_AWAY)
+        preceding, following = list(range(-1, len(symbols))), list(range(1, len(symbols)))
+        while queue:
+            entry = heappop(queue)
+            at = entry & _POSITION_MASK
+            partner = following[at]
+            if ranks[symbols[at]].get(symbols[partner]) != entry - at:
+                continue
+            symbols[at] = merged = merged_by_rank[entry >> _POSITION_BITS]
+            symbols[partner] = _MERGED_AWAY
+            before, after = preceding[at], following[partner]
+            following[at], preceding[after] = after, at
+            if (rank := ranks[symbols[before]].get(merged)) is not None:
+                heappush(queue, rank + before)
+            if (rank := ranks[merged].get(symbols[after])) is not None:
+                heappush(queue, rank + at)
+        return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
 
 class Vocabulary:
@@ -110,17 +126,18 @@ class Vocabulary:
         parsed = json.loads(definition)
         self._ids = ids = parsed["model"]["vocab"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in parsed["model"]["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in pairs], max(ids.values()) + 1)
         self._specials = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         # Which characters are letters depends on the Unicode version, so the vocabulary's library splits.
         self._pre_tokens = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._spaced_words = WordCache(lambda word: self._encode_piece(f" {word}"))
+        self._spaced_words = WordCache(self._encode_spaced_word)
 
         hidden = (byte for byte in range(256) if byte not in _VISIBLE_BYTES)
         to_latin1 = dict(enumerate(hidden, 256))
         strings = {number: token.translate(to_latin1).encode("latin-1") for token, number in ids.items()}
+        self._byte_ids = {string[0]: number for number, string in strings.items() if len(string) == 1}
         strings |= {number: token.encode() for token, number in self._specials.items()}
         self._strings = pa.array([strings.get(number, b"") for number in range(max(strings) + 2)], pa.binary())
 
@@ -150,10 +167,18 @@ class Vocabulary:
                 encoded += map(self._spaced_words.__getitem__, words)
         return b"".join(encoded)
 
+    def _encode_spaced_word(self, word: str) -> bytes:
+        """The ids of a space and ``word``. Letters alone are one pre-token, and a mark after them another."""
+        if word.isalpha():
+            return array("i", self._merges.apply([self._byte_ids[byte] for byte in f" {word}".encode()])).tobytes()
+        if word[-1] in punctuation and word[:-1].isalpha():
+            return self._spaced_words[word[:-1]] + array("i", [self._byte_ids[ord(word[-1])]])
+        return self._encode_piece(f" {word}")
+
     def _encode_piece(self, piece: str) -> bytes:
         ids = array("i")
         for pre_token, _ in self._pre_tokens(piece):
-            ids.fromlist(merge_symbols(list(map(self._ids.__getitem__, pre_token)), self._merges))
+            ids.fromlist(self._merges.apply([self._ids[symbol] for symbol in pre_token]))
         return ids.tobytes()
 
 

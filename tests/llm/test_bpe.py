@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from newsloom.llm.bpe import BpeCodec, Vocabulary, merge_symbols
+from newsloom.llm.bpe import BpeCodec, MergeTable, Vocabulary
 from tests.llm.samples import ODD_TEXTS, assert_clashing_columns_kept, prose, with_clashing_columns
 
 PIECES = [" ", "  ", "\n", "\t", "\x1f", "\u00a0", "'s", "'", "the", "aaa", "7", "é", "!", "<|endoftext|>"]
@@ -25,9 +25,9 @@ def library(byte_vocabulary):
 
 
 def test_lowest_rank_first_then_leftmost_and_stale_entries_are_skipped():
-    assert merge_symbols([1, 2, 3], {(1, 2): (1, 12), (2, 3): (0, 23)}) == [1, 23]
-    assert merge_symbols([1, 1, 1, 1, 1], {(1, 1): (0, 2), (2, 1): (1, 3)}) == [2, 3]
-    assert merge_symbols([], {}) == []
+    assert MergeTable([(2, 3, 23), (1, 2, 12)], 24).apply([1, 2, 3]) == [1, 23]
+    assert MergeTable([(1, 1, 2), (2, 1, 3)], 4).apply([1, 1, 1, 1, 1]) == [2, 3]
+    assert MergeTable([], 0).apply([]) == []
 
 
 @settings(max_examples=300, deadline=None)
