@@ -19,10 +19,10 @@ _MISSES_PER_CACHED_WORD = 16
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def runs(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of about ``RUN_BYTES``. A text is never cut."""
+def runs(texts: pa.Array, times: int = 1) -> Iterator[slice]:
+    """Cut a batch into runs of about so many ``times`` ``RUN_BYTES``. A text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)
-    cuts = (np.flatnonzero(np.diff(ends // RUN_BYTES)) + 1).tolist()
+    cuts = (np.flatnonzero(np.diff(ends // (times * RUN_BYTES))) + 1).tolist()
     return (slice(start, stop) for start, stop in pairwise([0, *cuts, len(texts)]))
 
 

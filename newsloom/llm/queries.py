@@ -76,7 +76,6 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         JobFolder.fresh(spark, "token_ids"),
         tokenizer_file(WORD_VOCABULARY, tokenizer_dir),
         END_OF_DOCUMENT_ID,
-        wordwise=True,
     )
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

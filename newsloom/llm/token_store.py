@@ -10,10 +10,8 @@ however often a task is retried.
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -23,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from newsloom.functions.vectors import constant_array
-from newsloom.llm.batches import WordCache, offsets_of, once_per_worker, runs
+from newsloom.llm.batches import offsets_of, once_per_worker, runs
 from newsloom.llm.bit_planes import PLANE_BITS, PlaneCodec
+from newsloom.llm.text_encoder import TextEncoder
 from newsloom.sources.folder import JobFolder
 
 _FRAME = (
@@ -36,6 +34,7 @@ _FRAME = (
 )
 _LAYOUT = "plane_bits int, part_starts array<bigint>"
 _ROW_GROUP_BYTES = 32 << 20
+_RUNS_ENCODED_AT_ONCE = 6
 
 
 @dataclass(frozen=True)
@@ -101,7 +100,6 @@ def write_token_store(
     folder: JobFolder,
     tokenizer_file: str,
     end_id: int,
-    wordwise: bool = False,
     block_ids: int = 65_536,
     plane_bits: int = 8,
     id_column: str = "doc_id",
@@ -110,8 +108,7 @@ def write_token_store(
     """Encode every whole text, append ``end_id``, and write the ids to the new ``folder`` in id order.
 
     ``tokenizer_file`` is a definition for the tokenizers library, read where the job is submitted.
-    Set ``wordwise`` if that tokenizer drops white space and encodes each word on its own; it is then
-    called once for a frequent word. ``plane_bits`` is 8 for byte planes or 1 for bit planes.
+    ``plane_bits`` is 8 for byte planes or 1 for bit planes.
 
     A null or empty text is stored as the end id alone. Every row is stored, repeats included: rows
     with equal ids in the order of a text hash, and rows without an id last.
@@ -120,14 +117,13 @@ def write_token_store(
         raise ValueError(f"A plane has one of {PLANE_BITS} bits, not {plane_bits}.")
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = once_per_worker(spark, partial(_text_encoder, wordwise=wordwise), definition)
+    encoder = once_per_worker(spark, TextEncoder, definition)
     frame_schema = to_arrow_schema(StructType.fromDDL(_FRAME))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, codec, end = encoder(), PlaneCodec(plane_bits), array("I", [end_id]).tobytes()
-        ids_before = 0
-        for run in (batch[rows] for batch in batches for rows in runs(batch["text"])):
-            encoded = [encode(text) + end for text in run["text"].cast(pa.binary()).to_pylist()]
+        codec, end, ids_before = PlaneCodec(plane_bits), np.uint32(end_id).tobytes(), 0
+        for run in _encoded_frames(batches, encoder()):
+            encoded = [document + end for document in run["ids"].to_pylist()]
             ids = np.frombuffer(b"".join(encoded), np.uint32)
             frame = {
                 "ids_before": ids_before,
@@ -154,19 +150,11 @@ def write_token_store(
     return TokenStore.open(folder)
 
 
-def _text_encoder(definition: str, wordwise: bool) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids as unsigned 32-bit integers."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        return array("I", tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
-
-    if not wordwise:
-        return encode
-    words = WordCache(encode)
-    return lambda text: b"".join(map(words.__getitem__, text.split()))
+def _encoded_frames(batches: Iterator[pa.RecordBatch], encoder: TextEncoder) -> Iterator[pa.RecordBatch]:
+    """The ``doc_id`` and ``ids`` of the documents of each frame. Longer runs of text repeat more words."""
+    for texts in (batch[rows] for batch in batches for rows in runs(batch["text"], _RUNS_ENCODED_AT_ONCE)):
+        encoded = pa.record_batch({"doc_id": texts["doc_id"], "ids": encoder.encode(texts["text"])})
+        yield from (encoded[rows] for rows in runs(encoded["ids"]))
 
 
 def _packed_chunks(codec: PlaneCodec, ids: np.ndarray, block_ids: int) -> dict:
