@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
+BATCH_BYTES = 5 << 20
 RUN_BYTES = 1 << 20
 CACHED_WORDS = 500_000
 _ROW_BYTES = 64
@@ -19,6 +21,16 @@ _MISSES_PER_CACHED_WORD = 16
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over at most ``BATCH_BYTES`` at a time, unless the session sets its own limit.
+
+    Spark's default suits narrow rows. A worker that gets 64 MB of text holds several times as much.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def runs(texts: pa.Array, times: int = 1) -> Iterator[slice]:
     """Cut a batch into runs of about so many ``times`` ``RUN_BYTES``. A text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)
@@ -26,9 +38,17 @@ def runs(texts: pa.Array, times: int = 1) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts, len(texts)]))
 
 
-def map_runs(convert: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
-    """Apply ``convert`` run by run, with null texts made empty, and put the results together."""
-    return pa.concat_arrays([convert(texts[run].fill_null("")) for run in runs(texts)])
+def map_texts(
+    spark: SparkSession, text: Column | str, convert: Callable[[pa.Array], pa.Array], result_type: str
+) -> Column:
+    """The column that ``convert`` makes of runs of ``text``, in which null has become empty."""
+    limit_batches(spark)
+
+    @F.arrow_udf(result_type)
+    def converted(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([convert(texts[run].fill_null("")) for run in runs(texts)])
+
+    return converted(text)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

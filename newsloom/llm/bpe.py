@@ -18,7 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from newsloom.llm.batches import WordCache, list_array, map_runs, once_per_worker
+from newsloom.llm.batches import WordCache, list_array, map_texts, once_per_worker
 
 # Byte-level vocabularies write these bytes as themselves, and the others as characters from 256 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -40,17 +40,13 @@ class BpeCodec:
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         _require_plain_byte_level(json.loads(definition))
+        self._spark = spark
         self._vocabulary = once_per_worker(spark, Vocabulary, definition)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text; none for a null or empty one. A special token's text gives its id."""
         vocabulary = self._vocabulary
-
-        @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            return map_runs(vocabulary().encode_batch, texts)
-
-        return encode(text)
+        return map_texts(self._spark, text, lambda texts: vocabulary().encode_batch(texts), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids.
@@ -73,11 +69,7 @@ class BpeCodec:
             ids = vocabulary().encode_batch(texts)
             return pa.StructArray.from_arrays([ids, vocabulary().decode_batch(ids)], ["token_ids", "decoded"])
 
-        @F.arrow_udf("token_ids array<int>, decoded string")
-        def round_trip(texts: pa.Array) -> pa.Array:
-            return map_runs(both_ways, texts)
-
-        return round_trip(text)
+        return map_texts(self._spark, text, both_ways, "token_ids array<int>, decoded string")
 
 
 class MergeTable:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.llm.batches import map_runs
+from newsloom.llm.batches import map_texts
 from newsloom.llm.columns import document_key
 from newsloom.llm.families import find_families, part_keys
 from newsloom.llm.lookup import Lookup
@@ -70,7 +70,7 @@ def _link_documents(docs: DataFrame, similarity: float, width: int, id_column: s
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs at least one word.")
     threshold = Fraction(similarity).limit_denominator(10**6)
     texts = docs.select(document_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
-    profiled = texts.select("doc", _profile("text", width, threshold).alias("profile"))
+    profiled = texts.select("doc", _profile(texts, width, threshold).alias("profile"))
     profiles = materialize(
         profiled.select("doc", "profile.*", F.monotonically_increasing_id().alias("row")).withColumn(
             "digest", F.when((F.col("n_shingles") > 0) & ~F.col("doc.unnamed"), F.col("digest"))
@@ -94,18 +94,14 @@ def _link_documents(docs: DataFrame, similarity: float, width: int, id_column: s
     return found.selectExpr("doc", "n_shingles", "coalesce(earliest, doc) AS earliest", "nvl(n_links, 0) AS n_links")
 
 
-def _profile(text: str, width: int, threshold: Fraction) -> Column:
-    def profile_run(texts: pa.Array) -> pa.Array:
-        sets = ShingleSets.of_texts(texts, width)
+def _profile(texts: DataFrame, width: int, threshold: Fraction) -> Column:
+    def profile(run: pa.Array) -> pa.Array:
+        sets = ShingleSets.of_texts(run, width)
         digests = pa.array([xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))], pa.binary())
         columns = [sets.sizes, digests, part_keys(sets, threshold)]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "keys"])
 
-    @F.arrow_udf("n_shingles bigint, digest binary, keys array<bigint>")
-    def profile(texts: pa.Array) -> pa.Array:
-        return map_runs(profile_run, texts)
-
-    return profile(text)
+    return map_texts(texts.sparkSession, "text", profile, "n_shingles bigint, digest binary, keys array<bigint>")
 
 
 def _tiles(members: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:

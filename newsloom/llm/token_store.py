@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from newsloom.functions.vectors import constant_array
-from newsloom.llm.batches import offsets_of, once_per_worker, runs
+from newsloom.llm.batches import limit_batches, offsets_of, once_per_worker, runs
 from newsloom.llm.bit_planes import PLANE_BITS, PlaneCodec
 from newsloom.llm.text_encoder import TextEncoder
 from newsloom.sources.folder import JobFolder
@@ -116,6 +116,7 @@ def write_token_store(
     if plane_bits not in PLANE_BITS:
         raise ValueError(f"A plane has one of {PLANE_BITS} bits, not {plane_bits}.")
     spark = docs.sparkSession
+    limit_batches(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = once_per_worker(spark, TextEncoder, definition)
     frame_schema = to_arrow_schema(StructType.fromDDL(_FRAME))

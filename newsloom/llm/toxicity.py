@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.batches import chain, hash_words, map_runs, runs
+from newsloom.llm.batches import chain, hash_words, limit_batches, map_texts, runs
 from newsloom.llm.ftrl import Ftrl, sigmoid
 from newsloom.llm.lookup import Lookup
 from newsloom.operators.sampling import draw
@@ -44,21 +44,17 @@ class ToxicityModel:
         """
         model = docs.sparkSession.sparkContext.broadcast((self.features, self.weights))
 
-        @F.arrow_udf("double")
         def chance(texts: pa.Array) -> pa.Array:
             features, weights = model.value
             weighted = np.zeros(_INTERCEPT + 1, bool)
             weighted[features] = True
+            rows, present = hashed_features(texts, among=weighted)
+            margins = np.bincount(rows, weights[np.searchsorted(features, present)], len(texts))
+            return pa.array(sigmoid(PRIOR_MARGIN + margins))
 
-            def score_run(run: pa.Array) -> pa.Array:
-                rows, present = hashed_features(run, among=weighted)
-                margins = np.bincount(rows, weights[np.searchsorted(features, present)], len(run))
-                return pa.array(sigmoid(PRIOR_MARGIN + margins))
-
-            return map_runs(score_run, texts)
-
-        # Marked so that a filter on the score reuses it instead of computing it a second time.
-        scored = docs.withColumn("score", chance.asNondeterministic()(text_column))
+        # Exploding a one-element array keeps a later filter from computing the score a second time.
+        score = F.explode(F.array(map_texts(docs.sparkSession, text_column, chance, "double")))
+        scored = docs.withColumn("score", score)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def save(self, folder: JobFolder, name: str = "toxicity_weights") -> None:
@@ -138,6 +134,7 @@ def _mixed_state(
     shards: DataFrame, n_shards: int, state: tuple, optimizer: Ftrl, passes: int, seed: int
 ) -> tuple[np.ndarray, ...]:
     """Train every shard from ``state`` and return their mean ``(features, pull, spread)``."""
+    limit_batches(shards.sparkSession)
     start = shards.sparkSession.sparkContext.broadcast(state)
 
     def train(batches):
