@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions import chat
-from newsloom.operators.partitioning import hot_keys, salted_join
+from newsloom.operators.partitioning import hot_keys, join_lookup, salted_join
 from newsloom.operators.ranking import running_totals, top_per_group
 
 SYSTEM_PROMPT = "Recommend news."
@@ -133,7 +133,7 @@ def displayed_cards(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """The catalogue cards that each request displays, with their ``slot`` from 1."""
     pieces = requests.selectExpr(*MESSAGE, "posexplode(categories) AS (piece, category)")
     slot = F.row_number().over(Window.partitionBy(MESSAGE).orderBy("piece", "card_id"))
-    return pieces.join(cards, "category").select(*MESSAGE, slot.alias("slot"), *cards.columns)
+    return join_lookup(pieces, cards, "category", "conv_id").select(*MESSAGE, slot.alias("slot"), *cards.columns)
 
 
 def replay_turns(messages: DataFrame, cards: DataFrame, timelines: DataFrame) -> DataFrame:

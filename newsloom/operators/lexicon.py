@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.operators.partitioning import join_lookup
 from newsloom.session import materialize
 
 MAX_INLINE_WORDS = 2000
@@ -63,7 +64,7 @@ def rewrite_words(rows: DataFrame, key: str, columns: Sequence[str], rules: Data
     words = words.selectExpr(
         key, "if(at > 0, NULL, rest) AS rest", f"CASE {cases} END AS part", "at", "word"
     )
-    rewritten = words.join(rules.selectExpr("*", "true AS listed"), "word", "left").withColumn(
+    rewritten = join_lookup(words, rules.selectExpr("*", "true AS listed"), "word", key, "left").withColumn(
         "word", F.expr("if(listed, replacement, word)")
     )
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.sources.folder import JobFolder
+
 MAX_BROADCAST_ROWS = 500_000
 HOT_KEY_ROWS = 50_000
 RUN_ROWS = 10_000
 HOT_KEY_SAMPLE = 0.01
 TASK_BYTES = 32 << 20
+PARALLEL_SHARDS = 8
 SALT = "_salt"
 _MAX_HOT_KEYS = 1000
 _SALTS_PER_TASK = 4
@@ -24,26 +27,46 @@ def task_count(spark: SparkSession) -> int:
     return max(int(configured or 0), spark.sparkContext.defaultParallelism)
 
 
-def tasks_for(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
-    """One task per core, as far as that leaves each with ``fewest_rows`` to ``most_rows``."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / fewest_rows))
-    return max(2, busy_cores, math.ceil(n_rows / most_rows))
+def tasks_for(n_rows: int, fewest_rows: int, most_rows: int) -> int:
+    """A few shards for a fit, as far as that leaves each with ``fewest_rows`` to ``most_rows``.
+
+    The number follows the data alone, so that a fitted model does not depend on the cluster.
+    """
+    return max(2, min(PARALLEL_SHARDS, math.ceil(n_rows / fewest_rows)), math.ceil(n_rows / most_rows))
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files and checkpoints from which ``rows`` is computed."""
+    leaves, total = rows._jdf.queryExecution().analyzed().collectLeaves(), 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        kind = leaf.nodeName()
+        if kind == "LogicalRelation":
+            total += int(str(leaf.stats().sizeInBytes()))
+        elif kind == "LogicalRDD" and (location := leaf.rdd().getCheckpointFile()).isDefined():
+            total += JobFolder(rows.sparkSession, location.get()).size()
+    return total
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``; for a stored table, that of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def task_count_for(*inputs: DataFrame) -> int:
+    """``task_count``, or more if a task would otherwise get over ``TASK_BYTES`` of the stored inputs."""
+    return max(task_count(inputs[0].sparkSession), math.ceil(sum(map(stored_bytes, inputs)) / TASK_BYTES))
 
 
 def deal(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle ``rows`` over all tasks by ``keys``, ahead of work that outweighs their size."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count_for(rows), *keys)
+
+
+def by_shard(rows: DataFrame, shard: str, n_tasks: int) -> GroupedData:
+    """Group by the int column ``shard``, with consecutive shards in consecutive tasks."""
+    # Naming the columns anew keeps two sides of a cogroup apart when both come from one DataFrame.
+    return rows.toDF(*rows.columns).repartitionById(n_tasks, shard).groupBy(shard)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a table of a few small files out to all cores; leave a large one as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or estimated_bytes(rows) > cores * TASK_BYTES:
+    if len(rows.inputFiles()) >= cores or stored_bytes(rows) > cores * TASK_BYTES:
         return rows
     return rows.repartition(cores, *keys)
 
@@ -56,6 +79,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(found, rows.schema))
 
 
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join with a narrow ``lookup``: by broadcast if it proves small, otherwise by ``salted_join``."""
+    small = broadcast_if_small(lookup)
+    return salted_join(facts, lookup, key, spread_by, how) if small is lookup else facts.join(small, key, how)
+
+
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the copies from 1.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from newsloom.operators.partitioning import broadcast_if_small, task_count
+from newsloom.operators.partitioning import broadcast_if_small, task_count_for
 
 TILE_ROWS = 8192
 
@@ -31,12 +31,12 @@ def apply_to_tiles(
     consecutive tasks, which loads them more evenly than hashing a few large tiles would.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    n_tasks = task_count(queries.sparkSession)
+    n_tasks = task_count_for(queries, members)
 
     def apply(tile_queries: pa.Table, tile_members: pa.Table) -> pa.Table:
         if any(pc.count(side["features"]).as_py() == 0 for side in (tile_queries, tile_members)):
             return arrow_schema.empty_table()
-        return pa.table(kernel(tile_queries, tile_members)).cast(arrow_schema)
+        return pa.table(kernel(tile_queries, tile_members)).select(arrow_schema.names).cast(arrow_schema)
 
     def by_tile(side: DataFrame) -> GroupedData:
         # Naming the columns anew keeps the sides apart when both come from one DataFrame.
@@ -55,7 +55,7 @@ def compare_in_cells(
 ) -> DataFrame:
     """Let every query meet every member of its ``cell`` in exactly one tile.
 
-    Both sides have ``id``, ``cell`` and ``features``. A cell with too many rows on either side is
+    Both sides have ``id``, an integer ``cell`` and ``features``. A cell with too many rows on either side is
     cut into shards by id. ``marked_pairs`` of ``(query_id, id, cell)`` reach the tile in which the
     two meet, as member rows without features.
     """
@@ -66,8 +66,7 @@ def compare_in_cells(
     )
     oversized = broadcast_if_small(shards.where("bigint(query_shards) * member_shards > 1"))
 
-    is_numbered = dict(members.dtypes)["cell"] == "int"
-    first_tile = F.col("cell") if is_numbered else F.hash("cell")
+    first_tile = F.pmod("cell", F.lit(2**31))
     tile = first_tile + F.expr("bigint(query_shard) * coalesce(member_shards, 1) + member_shard")
 
     def sharded(rows: DataFrame, *shard_columns: Column) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +19,7 @@ from newsloom.session import shared_folder
 
 log = logging.getLogger(__name__)
 
+_PUBLISHED = "published"
 # Doubled quotes and a fixed line end let backslashes, carriage returns and padding survive.
 CSV_DIALECT = {
     "header": "true",
@@ -73,6 +76,18 @@ class JobFolder:
         attempts = (self.child(name) for name in self.names() if name.startswith("attempt-"))
         return next((attempt for attempt in attempts if attempt.has(last_output)), None)
 
+    @contextmanager
+    def publishing(self) -> Iterator[JobFolder]:
+        """A new subfolder for a whole run, which becomes ``current`` only if the block finishes."""
+        last = max((int(name.split("-")[1]) for name in self._runs()), default=0)
+        run = self.child(f"run-{last + 1:08d}-{uuid.uuid4().hex[:12]}")
+        yield run
+        run.write_figures(_PUBLISHED, {"Run": run.root})
+
+    def current(self) -> JobFolder | None:
+        """The newest run that was published here, if any was."""
+        return next((run for run in map(self.child, reversed(self._runs())) if run.has(_PUBLISHED)), None)
+
     def names(self) -> list[str]:
         """The entries directly under the root, finished or not."""
         file_system, root = self._locate(self.root)
@@ -80,6 +95,11 @@ class JobFolder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(root))
 
+    def size(self) -> int:
+        """The bytes in all files under the root."""
+        file_system, root = self._locate(self.root)
+        return file_system.getContentSummary(root).getLength()
+
     def has(self, name: str) -> bool:
         """Whether output ``name`` was written to its end. A half-written one does not count."""
         file_system, marker = self._locate(f"{self.path(name)}/_SUCCESS")
@@ -94,9 +114,9 @@ class JobFolder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
-    def write_csv(self, name: str, rows: DataFrame, header: bool = True) -> None:
+    def write_csv(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.options(**CSV_DIALECT)
-        writer.csv(self.path(name), mode=self.mode, header=header, emptyValue="")
+        writer.csv(self.path(name), mode=self.mode, emptyValue="")
 
     def write_json(self, name: str, rows: DataFrame) -> None:
         """Write one JSON object per line, null fields included."""
@@ -122,6 +142,9 @@ class JobFolder:
         table = self.read_table(name, "position bigint, vector array<double>").toArrow()
         return as_matrix(table.sort_by("position")["vector"])
 
+    def _runs(self) -> list[str]:
+        return [name for name in self.names() if re.match(r"run-[0-9]+-", name)]
+
     def _locate(self, location: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

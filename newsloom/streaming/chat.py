@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators import chat
+from newsloom.operators.partitioning import broadcast_if_small
 from newsloom.sources.batch_table import BatchTable
 from newsloom.sources.folder import JobFolder
 from newsloom.streaming.job import StreamJob
@@ -30,7 +31,7 @@ def card_counts(messages: DataFrame, cards: DataFrame, folder: JobFolder) -> Str
     )
     # Streams cannot count distinct values; a message's first mention of a category stands for it.
     pieces = pieces.selectExpr("category", "array_position(categories, category) = piece + 1 AS is_first")
-    displays = pieces.join(cards, "category").groupBy("card_id", "category")
+    displays = pieces.join(broadcast_if_small(cards), "category").groupBy("card_id", "category")
     counts = displays.agg(F.expr("count(*) AS n_displays"), F.expr("count_if(is_first) AS n_messages"))
     schema = "card_id bigint, category string, n_displays bigint, n_messages bigint"
     return StreamJob(counts, BatchTable(folder.child("card_counts"), schema, keys=["card_id"]))
