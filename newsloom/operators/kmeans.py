@@ -1,12 +1,13 @@
 """K-means with many starts and many values of k, all sharing the same passes over the points.
 
 Spark ML fits one start at a time, so choosing k among 16 values with 10 starts each would read the
-data thousands of times. Here every start is first settled on its own small sample, and then all of
-them are refined together on all points.
+data thousands of times. Here every start is first settled on its own weighted summary of all points,
+and then all of them are refined together on all points.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -16,16 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.matrices import as_matrix, centre_scores, indicators, squared_lengths
-from newsloom.functions.vectors import nearest_centre
+from newsloom.functions.vectors import constant_array, nearest_centre
 from newsloom.operators.cleaning import in_categories, main_categories
 from newsloom.operators.passes import reduce_points
 from newsloom.operators.points import mean_vectors
 from newsloom.operators.sampling import SEED, uniform
 from newsloom.sources.folder import JobFolder
 
+log = logging.getLogger(__name__)
+
 N_CLUSTERS = 15
 N_STARTS = 10
 SEEDING_SAMPLE = 4096
+SEEDING_PASSES = 3
 MAX_PASSES = 300
 # A start has settled once a pass moves at most this share of the points and of the inertia.
 SETTLED_SHARE = 0.005
@@ -84,7 +88,7 @@ def fit_kmeans_range(
 ) -> dict[int, Centres]:
     """``fit_kmeans`` for several values of k at the price of one."""
     ks = list(ks)
-    starts = seed_centres(points, points.count(), ks, n_starts, seed)
+    starts = seed_centres(points, ks, n_starts, seed)
     refined = _refine(points, [centres for _, centres in starts])
     best = {k: Centres(np.zeros((0, 0)), 0.0) for k in ks}
     for (k, _), centres in zip(starts, refined):
@@ -94,55 +98,75 @@ def fit_kmeans_range(
 
 
 def seed_centres(
-    points: DataFrame,
-    n_points: int,
-    ks: Sequence[int],
-    n_starts: int = 1,
-    seed: int = SEED,
-    key: str = "article_id",
+    points: DataFrame, ks: Sequence[int], n_starts: int = 1, seed: int = SEED
 ) -> list[tuple[int, np.ndarray]]:
-    """``(k, centres)`` for each start and k. Each start clusters its own sample in its own task."""
+    """``(k, centres)`` for each start and k. Each start clusters its own coreset in its own task."""
 
-    def cluster_sample(sample: pa.Table) -> pa.Table:
-        start = sample["start"][0].as_py()
-        matrix = as_matrix(sample.sort_by(key)["features"])
-        found = [_cluster(matrix, k, np.random.default_rng([seed, start, k])).tolist() for k in ks]
+    def cluster_coreset(coreset: pa.Table) -> pa.Table:
+        coreset, start = coreset.sort_by("article_id"), coreset["start"][0].as_py()
+        matrix, weights = as_matrix(coreset["features"]), 1 / coreset["chance"].to_numpy()
+        found = [cluster_matrix(matrix, weights, k, np.random.default_rng([seed, start, k])).tolist() for k in ks]
         return pa.table({"start": [start] * len(ks), "k": ks, "centres": found})
 
-    share = max(SEEDING_SAMPLE, 32 * max(ks)) / max(n_points, 1)
     drawn = F.filter(
-        F.sequence(F.lit(0), F.lit(n_starts - 1)), lambda start: uniform(key, start, seed=seed) < share
+        F.sequence(F.lit(0), F.lit(n_starts - 1)),
+        lambda start: uniform("article_id", start, seed=seed) < F.col("chance"),
     )
-    samples = points.select(key, "features", F.explode(drawn).alias("start"))
-    by_start = samples.repartitionById(n_starts, "start").groupBy("start")
-    seeds = by_start.applyInArrow(cluster_sample, "start long, k long, centres array<array<double>>")
+    weighted = _with_chances(points.select("article_id", "features"), max(ks), seed)
+    by_start = weighted.withColumn("start", F.explode(drawn)).repartitionById(n_starts, "start").groupBy("start")
+    seeds = by_start.applyInArrow(cluster_coreset, "start long, k long, centres array<array<double>>")
     seeds = seeds.toArrow().sort_by([("k", "ascending"), ("start", "ascending")])
     return [(k.as_py(), as_matrix(found.values)) for k, found in zip(seeds["k"], seeds["centres"])]
 
 
-def _cluster(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    centres, labels = _spread_out(sample, k, random), np.full(len(sample), -1)
+def cluster_matrix(matrix: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Up to ``k`` centres for weighted points that a task holds."""
+    centres, labels = _spread_out(matrix, weights, k, random), np.full(len(matrix), -1)
     for _ in range(MAX_PASSES):
-        previous, labels = labels, centre_scores(sample, centres).argmin(axis=1)
+        previous, labels = labels, centre_scores(matrix, centres).argmin(axis=1)
         if np.mean(labels != previous) <= SETTLED_SHARE / 2:
             break
-        membership = indicators(labels, len(centres))
-        centres = _means(membership @ sample, membership.sum(axis=1))
+        membership = indicators(labels, len(centres)) * weights
+        centres = _means(membership @ matrix, membership.sum(axis=1))
     return centres
 
 
-def _spread_out(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few draws at each step."""
-    lengths = squared_lengths(sample)
-    chosen = [random.integers(len(sample))]
-    gaps = squared_lengths(sample - sample[chosen[0]])
-    while len(chosen) < k and gaps.sum() > 0:
-        drawn = random.choice(len(sample), 2 + int(np.log(k)), p=gaps / gaps.sum())
-        with_drawn = np.clip(centre_scores(sample, sample[drawn]).T + lengths, 0, gaps)
-        best = with_drawn.sum(axis=1).argmin()
+def _with_chances(points: DataFrame, k: int, seed: int) -> DataFrame:
+    """Add each point's ``chance`` to enter a coreset (Bachem, Lucic and Krause, 2017).
+
+    Rough centres come from k-means|| over all points (Bahmani and others, 2012). The chance grows
+    with the distance from them and with the smallness of a point's cluster, so a rare distant group
+    is in every coreset however large the collection is.
+    """
+    chosen = points.orderBy(uniform("article_id", seed=seed)).limit(1).toArrow()
+    rough = Centres(as_matrix(chosen["features"]))
+    for number in range(SEEDING_PASSES if len(rough) else 0):
+        race = F.col("distance") ** 2 / -F.log(uniform("article_id", seed=seed + 1 + number))
+        chosen = rough.assign(points).orderBy(race.desc(), "article_id").limit(k).select("features").toArrow()
+        rough = Centres(np.vstack([rough.matrix, as_matrix(chosen["features"])]))
+
+    placed, sizes, cost = rough.assign(points), np.zeros(len(rough)), 0.0
+    totals = placed.groupBy("cluster").agg(F.count("*"), F.expr("sum(distance * distance)"))
+    for cluster, size, own_cost in sorted(totals.collect()):
+        sizes[cluster], cost = size, cost + own_cost
+    by_cluster = 1 / np.maximum(sizes * np.count_nonzero(sizes), 1) + 1 / max(sizes.sum(), 1)
+    # The cost is rounded so that the order of summing cannot change a draw.
+    share = (constant_array(by_cluster)[F.col("cluster")] + F.col("distance") ** 2 / (float(f"{cost:.6g}") or 1)) / 3
+    return placed.select(*points.columns, F.least(share * max(SEEDING_SAMPLE, 32 * k), F.lit(1.0)).alias("chance"))
+
+
+def _spread_out(matrix: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few draws and the costliest point."""
+    lengths = squared_lengths(matrix)
+    chosen = [random.choice(len(matrix), p=weights / weights.sum())]
+    gaps = squared_lengths(matrix - matrix[chosen[0]])
+    while len(chosen) < k and (costs := gaps * weights).sum() > 0:
+        drawn = [*random.choice(len(matrix), 2 + int(np.log(k)), p=costs / costs.sum()), costs.argmax()]
+        with_drawn = np.clip(centre_scores(matrix, matrix[drawn]).T + lengths, 0, gaps)
+        best = (with_drawn @ weights).argmin()
         chosen.append(drawn[best])
         gaps = with_drawn[best]
-    return sample[chosen]
+    return matrix[chosen]
 
 
 def _means(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -171,6 +195,8 @@ def _refine(points: DataFrame, starts: list[np.ndarray]) -> list[Centres]:
             means = _means(sums, sizes)
             if not np.allclose(means, results[run].matrix, rtol=1e-12, atol=1e-15):
                 moving[run] = means
+    if moving:
+        log.warning("%d k-means starts had not settled after %d passes.", len(moving), MAX_PASSES)
     return [results[run] for run in range(len(starts))]
 
 
@@ -198,7 +224,7 @@ def _lloyd_pass(
 
 
 def _fill_up(points: DataFrame, centres: Centres, k: int) -> Centres:
-    """Make up for clusters that ran empty, or that no sample saw, with the farthest points."""
+    """Make up for clusters that ran empty with the farthest points."""
     for _ in range(k - len(centres)):
         farthest = centres.assign(points).orderBy(F.desc("distance"), "article_id").first()
         if farthest is None or farthest.distance <= _SAME_POINT:
