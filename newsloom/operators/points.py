@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import DIMENSIONS, fingerprint, is_complete
+from newsloom.operators.partitioning import largest_keys, salted_join
 
 
 def usable_points(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -27,6 +28,16 @@ def distinct_points(points: DataFrame, *groups: str) -> DataFrame:
     )
 
 
+def to_copies(points: DataFrame, distinct: DataFrame, findings: DataFrame | None = None) -> DataFrame:
+    """Give every point the ``id`` of its distinct point, and any ``findings`` about that one."""
+    known = distinct.select("fingerprint", "id")
+    if findings is not None:
+        known = known.join(findings, "id", "left")
+    copies = points.select("article_id", fingerprint("features").alias("fingerprint"))
+    hot = largest_keys(distinct, "fingerprint", F.col("weight"))
+    return salted_join(copies, known, "fingerprint", "article_id", hot=hot).drop("fingerprint")
+
+
 def check_alignment(articles: DataFrame, vectors: DataFrame) -> DataFrame:
     """Match the two tables by id and give every id a ``status``: 'ok' or what is wrong."""
     known = articles.selectExpr("article_id", "category", "true AS has_article")

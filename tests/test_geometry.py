@@ -3,14 +3,15 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from newsloom.functions.matrices import as_lists
 from newsloom.operators import density, kmeans, neighbours, scaling, silhouette
-from newsloom.operators.cells import WalledCells
+from newsloom.operators.cell_tree import CellTree
 from newsloom.operators.cluster_choice import sweep_k
 from newsloom.operators.components import connected_components
 from newsloom.operators.topics import Topics, fit_topics
+from newsloom.queries.clusters import dbscan_approximate
+from newsloom.session import materialize
 from tests import guarantees
 
 
@@ -68,11 +69,30 @@ def test_nearest_classmates_are_exact_in_large_groups(spark, monkeypatch, spread
     assert list(found.label) == list(labels[found.id])
 
 
-def test_well_separated_points_visit_few_cells(spark):
-    points = as_points(spark, blobs(30, 200, 0.1)).withColumnRenamed("article_id", "id")
-    walled = WalledCells.fit(points, 6000, n_cells=13)
-    visits = points.select(walled.within_reach(F.lit(0.5)).alias("cells"))
-    assert len(walled.cells) == 13 and visits.selectExpr("avg(size(cells))").first()[0] < 1.5
+def test_well_separated_points_visit_few_cells(spark, monkeypatch):
+    monkeypatch.setattr("newsloom.operators.cell_tree.FAN_OUT", 5)
+    points = as_points(spark, blobs(30, 200, 0.1)).selectExpr("article_id AS id", "0L AS cell", "features")
+    tree = CellTree.fit(points, cell_points=450)
+    assert len(tree.levels) == 2 and tree.members.select("cell").distinct().count() >= 13
+    assert tree.visits(points.selectExpr("*", "0.5D AS radius")).count() < 1.5 * 6000
+
+
+@pytest.mark.parametrize("spacing", [0.25, 0.35, 0.45])
+def test_a_chain_of_clumps_across_many_cells_is_one_cluster(spark, folder, spacing):
+    matrix = np.random.default_rng(5).normal(0, 0.002, (2400, 100))
+    matrix[:, 0] += spacing * np.repeat(np.arange(200), 12)
+    vectors = as_points(spark, matrix).selectExpr("article_id", "CAST(features AS array<float>) AS features")
+    folder.write_table("article_vectors.parquet", vectors)
+    assert [row.cluster for row in dbscan_approximate(spark, folder.root).collect()] == [0] * 2400
+
+
+def test_a_few_distant_points_among_many_get_their_own_centres(spark):
+    random = np.random.default_rng(6)
+    scatter = random.normal(0, 0.07, (21_000, 100))
+    matrix = np.vstack([np.repeat(random.normal(0, 0.07, (7, 100)), 3000, axis=0) + scatter, np.eye(100)[:8] * 40])
+    centres = kmeans.fit_kmeans(materialize(as_points(spark, matrix)))
+    assert centres.inertia <= 1.1 * (scatter**2).sum()
+    assert guarantees.distances(np.eye(100)[:8] * 40, centres.matrix).min(axis=1).max() < 1e-3
 
 
 def test_components_of_chains_and_stars(spark, low_limits):
