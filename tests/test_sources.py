@@ -89,6 +89,21 @@ def test_ids_must_be_on_all_records_or_none(spark, tmp_path):
         read_articles(spark, str(tmp_path)).collect()
 
 
+def test_ids_survive_any_number_of_error_lines_before_them(spark, tmp_path, caplog):
+    records = "".join(f'{{"article_id": {number}, "headline": "h"}}\n' for number in (9000, 9001, 9002))
+    (tmp_path / "a.json").write_text("<html>Bad gateway</html>\n" * 500 + records)
+    assert sorted(row.article_id for row in read_articles(spark, str(tmp_path)).collect()) == [9000, 9001, 9002]
+    assert "Skipped 500 malformed lines" in caplog.text
+
+
+@pytest.mark.parametrize("line_file, array_file", [("a.json", "b.json"), ("b.json", "a.json")])
+def test_arrays_and_lines_keep_their_ids_in_any_file_order(spark, tmp_path, line_file, array_file):
+    records = [f'{{"article_id": {7 * number}, "headline": "h{number}"}}' for number in range(250)]
+    (tmp_path / line_file).write_text("\n".join(records[:200]))
+    (tmp_path / array_file).write_text("[\n" + ",\n".join(records[200:]) + "\n]")
+    assert sorted(read_articles(spark, str(tmp_path)).collect()) == [(7 * n, f"h{n}") for n in range(250)]
+
+
 def test_only_strict_json_counts_as_a_record(spark):
     verdicts = {
         '{"headline": {"a": [{"b": 1, "b": 2}]}, "link": "kept"}': True,
