@@ -9,16 +9,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from newsloom.functions.text import best_text, plain_words
 from newsloom.operators.classifiers import CategoryClassifier
+from newsloom.operators.cleaning import MAIN_CATEGORIES
 from newsloom.operators.cluster_choice import K_RANGE
+from newsloom.operators.density import MIN_NEIGHBOURS, RADIUS
+from newsloom.operators.explain import N_KEYWORDS
 from newsloom.operators.kmeans import N_CLUSTERS, Centres
-from newsloom.plans import training
+from newsloom.operators.points import usable_points
+from newsloom.operators.tfidf import Vocabulary
+from newsloom.plans import density_tuning, training
 from newsloom.plans.article_store import ArticleStore
 from newsloom.plans.chat_replay import run_chat_replay
-from newsloom.plans.clustering import run_clustering
+from newsloom.plans.clustering import read_texts, run_clustering
 from newsloom.plans.features import run_features
 from newsloom.plans.feed_chain import run_feed_chain
 from newsloom.plans.feed_loading import run_feed_loading
+from newsloom.plans.new_articles import run_placement
 from newsloom.plans.preparation import run_preparation
 from newsloom.plans.reader_interests import ReaderInterests
 from newsloom.queries import inputs
@@ -48,6 +55,7 @@ _PATHS = {
     "features": "a table of article_id and features, such as the feature job's svd_features",
     "articles": "a corpus.csv, or a Parquet table of articles",
     "models": "the feature job's output folder, which holds the vocabulary",
+    "centres": "the clustering job's output folder, which holds the centres of the svd_features",
 }
 
 
@@ -66,7 +74,8 @@ def merge_feed(spark: SparkSession, args: Namespace) -> None:
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn raw articles into a cleaned corpus."""
     lexicon = inputs.cleaning_lexicon(spark, args.tables)
-    run_preparation(spark, args.input, args.output, lexicon, args.sample_size)
+    options = args.sample_size, args.categories, args.content_column, args.title_column
+    run_preparation(spark, args.input, args.output, lexicon, *options)
 
 
 def features(spark: SparkSession, args: Namespace) -> None:
@@ -77,7 +86,22 @@ def features(spark: SparkSession, args: Namespace) -> None:
 def cluster(spark: SparkSession, args: Namespace) -> None:
     """Group articles by k-means, density and topic, and explain the groups."""
     stop_words, ks = inputs.stop_list(spark, args.tables, "cleaning"), range(args.min_k, args.max_k + 1)
-    run_clustering(spark, args.features, args.articles, args.models, args.output, stop_words, ks)
+    options = ks, args.radius, args.min_neighbours, args.keywords
+    run_clustering(spark, args.features, args.articles, args.models, args.output, stop_words, *options)
+
+
+def tune_density(spark: SparkSession, args: Namespace) -> None:
+    """Compare density clusterings under several radii and minimum sizes."""
+    texts, points = read_texts(spark, args.articles), usable_points(spark.read.parquet(args.features))
+    documents = texts.withColumn("terms", plain_words(best_text(texts.columns)))
+    options = Vocabulary.load(JobFolder(spark, args.models)), args.radii, args.min_neighbours, args.keywords
+    density_tuning.run_density_tuning(JobFolder(spark, args.output), points, documents, *options).show()
+
+
+def place(spark: SparkSession, args: Namespace) -> None:
+    """Give new articles features and a cluster with saved models."""
+    lexicon = inputs.cleaning_lexicon(spark, args.tables)
+    run_placement(spark, args.input, args.models, args.centres, args.output, lexicon)
 
 
 def chain(spark: SparkSession, args: Namespace) -> None:
@@ -117,6 +141,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
     JobFolder(spark, args.output).write_table(args.name, all_queries()[args.name](spark, args.tables))
 
 
+RESUMING_JOBS = (merge_feed, chain, reader_interests, stream)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newsloom", description="News mining on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -124,22 +151,35 @@ def build_parser() -> argparse.ArgumentParser:
     def command(job: Callable, *paths: str) -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        options.set_defaults(job=job)
+        options.set_defaults(job=job, publish=False)
         for path in (*paths, "output"):
             options.add_argument(f"--{path}", required=True, help=_PATHS[path])
+        if job not in RESUMING_JOBS:
+            options.add_argument("--publish", action="store_true", help="add a new run to the output folder")
         return options
 
     command(merge_feed, "input", "tables")
     command(features, "corpus", "tables")
+    command(place, "input", "models", "centres", "tables")
     command(replay_chat, "tables")
 
     options = command(load_feed, "input")
     options.add_argument("--strict", action="store_true", help="reject a file for one bad line")
     options = command(prepare, "input", "tables")
     options.add_argument("--sample-size", type=int, help="prepare only so many articles")
+    options.add_argument("--categories", type=int, default=MAIN_CATEGORIES, help="keep so many categories")
+    options.add_argument("--content-column", default="short_description", help="the field with the text")
+    options.add_argument("--title-column", default="headline", help="the field with the title")
     options = command(cluster, "features", "articles", "models", "tables")
     options.add_argument("--min-k", type=int, default=K_RANGE[0], help="fewest clusters to try")
     options.add_argument("--max-k", type=int, default=K_RANGE[-1], help="most clusters to try")
+    options.add_argument("--radius", type=float, default=RADIUS, help="how far density neighbours may lie")
+    options.add_argument("--min-neighbours", type=int, default=MIN_NEIGHBOURS, help="neighbours of a core point")
+    options.add_argument("--keywords", type=int, default=N_KEYWORDS, help="keywords per group")
+    options = command(tune_density, "features", "articles", "models")
+    options.add_argument("--radii", type=float, nargs="+", default=density_tuning.RADII)
+    options.add_argument("--min-neighbours", type=int, nargs="+", default=density_tuning.MINIMUMS)
+    options.add_argument("--keywords", type=int, default=N_KEYWORDS, help="keywords per cluster")
     options = command(chain, "input", "tables")
     options.add_argument("--clusters", type=int, default=N_CLUSTERS)
     options = command(train, "input", "tables")
@@ -162,10 +202,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("newsloom").setLevel(logging.INFO)
     spark = build_session(f"newsloom {args.job.__name__}")
-    adds_to_output = args.job in (merge_feed, chain, reader_interests, stream, query)
-    if not adds_to_output and JobFolder(spark, args.output).names():
-        raise SystemExit(f"{args.output} is not empty; name a new output folder.")
-    args.job(spark, args)
+    output = JobFolder(spark, args.output)
+    if args.publish:
+        with output.publishing() as run:
+            args.output = run.root
+            args.job(spark, args)
+    elif args.job in (*RESUMING_JOBS, query) or not output.names():
+        args.job(spark, args)
+    else:
+        raise SystemExit(f"{args.output} is not empty; name a new output folder, or pass --publish.")
 
 
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:

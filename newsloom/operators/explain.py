@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.operators.lexicon import count_words
@@ -11,7 +11,6 @@ from newsloom.session import materialize
 
 N_KEYWORDS = 10
 CLOUD_WORDS = 100
-MAX_TABLE_COLUMNS = 20_000
 
 
 def group_sizes(rows: DataFrame, group: str) -> DataFrame:
@@ -71,16 +70,18 @@ def category_mix(rows: DataFrame, cluster: str) -> DataFrame:
     )
 
 
-def share_table(mix: DataFrame, cluster: str) -> DataFrame:
-    """``category_mix`` as text: a header row, then a row per cluster with a share per category.
+def wide_lines(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
+    """A full table of ``cells`` as CSV lines: a header, then one line per ``row``, columns in order.
 
-    The names stand in a row because Spark cannot write columns that differ only in case.
+    As text it can have any number of columns, also such whose names differ only in case.
     """
-    names = mix.selectExpr("int(NULL) AS row", "category", "category AS cell").distinct()
-    cells = names.union(mix.selectExpr(cluster, "category", "string(share)"))
-    n_columns = names.count()
-    if n_columns > MAX_TABLE_COLUMNS:
-        raise ValueError(f"{n_columns} categories are too many for one column each.")
-    rows = cells.groupBy("row").agg(F.expr("sort_array(collect_list(struct(category, cell))).cell cells"))
-    columns = (f"cells[{at}] AS _{at}" for at in range(n_columns))
-    return rows.orderBy("row").selectExpr(f"coalesce(string(row), '{cluster}') AS name", *columns)
+
+    def field(name: str) -> Column:
+        text = F.col(name).cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
+
+    header = cells.select(F.lit(None).alias("row"), F.lit(row).alias("title"), column, field(column).alias("field"))
+    fields = header.distinct().union(cells.select(row, field(row), column, field(value)))
+    lines = fields.groupBy("row", "title").agg(F.sort_array(F.collect_list(F.struct(column, "field"))).alias("fields"))
+    return lines.orderBy("row").select(F.concat_ws(",", "title", "fields.field").alias("line"))

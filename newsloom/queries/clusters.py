@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.json_text import as_file_line
 from newsloom.functions.vectors import constant_array
 from newsloom.operators import density, neighbours, silhouette
 from newsloom.operators.cluster_choice import summarize_density, sweep_k
-from newsloom.operators.explain import keyword_lists
+from newsloom.operators.explain import keyword_lists, word_cloud
 from newsloom.operators.kmeans import category_centres, fit_kmeans
-from newsloom.operators.ranking import numbered
 from newsloom.operators.reduction import map_points
 from newsloom.operators.topics import fit_topics
+from newsloom.operators.tsne import tsne_map
 from newsloom.plans import clustering
+from newsloom.plans.density_tuning import run_density_tuning
+from newsloom.plans.features import SVD_FEATURES, run_features
 from newsloom.plans.feed_chain import run_feed_chain
+from newsloom.plans.new_articles import SavedModels, run_placement
+from newsloom.plans.preparation import read_corpus
 from newsloom.queries import inputs
 from newsloom.queries.features import document_vectors
 from newsloom.session import cached, concurrently, materialize
@@ -24,7 +27,6 @@ from newsloom.sources.tables import read_table, table_path
 
 N_SIMILAR = 5
 DEFAULT_MIN_NEIGHBOURS = 5
-QUICK_SEARCH_SHARE = 0.4
 
 
 def analyze_news_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,16 +47,36 @@ def analyze_news_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_clusters_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the captured feed as files through the restartable chain, from raw lines to clusters."""
     folder = JobFolder.fresh(spark, "feed_chain")
-    # The chain knows a line by its position in the files, which leads back to its captured id.
-    lines = numbered(read_table(spark, data_dir, "feed_lines"), ["line_id"], "article_id")
-    folder.write_lines("feed.json", lines.select(as_file_line("line")))
+    feed_path, lines = inputs.export_feed(folder, data_dir)
     rules, stop_words = inputs.cleaning_lexicon(spark, data_dir), inputs.stop_list(spark, data_dir)
-    labelled = run_feed_chain(spark, folder.path("feed.json"), folder.root, rules, stop_words)
+    labelled = run_feed_chain(spark, feed_path, folder.root, rules, stop_words)
     return labelled.join(lines, "article_id").select(
         "line_id", "category", "combined_text", "word_count", "cluster", "distance"
     )
 
 
+def apply_saved_models_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save all models on the archive, then place the archive and the feed with the reloaded models."""
+    folder = JobFolder.fresh(spark, "saved_models")
+    corpus_path = inputs.export_corpus(folder, data_dir)
+    run_features(spark, corpus_path, folder.root, inputs.stop_list(spark, data_dir))
+    with cached(folder.read_table(SVD_FEATURES)) as points:
+        fit_kmeans(points).save(folder)
+
+    def place_feed() -> DataFrame:
+        feed_path, lines = inputs.export_feed(folder, data_dir)
+        rules = inputs.cleaning_lexicon(spark, data_dir)
+        return run_placement(spark, feed_path, folder.root, folder.root, folder.root, rules).join(lines, "article_id")
+
+    feed, archive = concurrently(
+        spark, place_feed, lambda: SavedModels.load(folder, folder).apply(read_corpus(spark, corpus_path))
+    )
+    found = archive.columns[1:]
+    return archive.selectExpr("'archive' AS source", "article_id AS item_id", *found).union(
+        feed.selectExpr("'feed'", "line_id", *found)
+    )
+
+
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the articles into 15 clusters, the best of ten starts, and report their quality."""
     folder = JobFolder.fresh(spark, "kmeans")
@@ -97,6 +119,23 @@ def kmeans_cluster_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tagged_with_keywords(spark, data_dir, labels, "cluster")
 
 
+def kmeans_cluster_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the articles; the first of each cluster carries its 100 most frequent words and their sizes."""
+    with cached(inputs.points(spark, data_dir)) as points:
+        labels = materialize(fit_kmeans(points).assign(points).select("article_id", "cluster"))
+    documents = inputs.article_words(spark, data_dir).join(labels, "article_id")
+    words = materialize(word_cloud(documents, "cluster", inputs.stop_list(spark, data_dir, "cleaning")))
+    clusters = labels.groupBy("cluster").agg(F.expr("count(*) AS n_articles"), F.expr("min(article_id) AS article_id"))
+    report = clusters.drop("article_id").join(words, "cluster", "left").orderBy("cluster", "rank")
+    JobFolder.fresh(spark, "word_clouds").write_csv("cluster_words.csv", report)
+
+    cloud = "transform(sort_array(collect_list(struct(rank, struct(word, occurrences, weight) AS entry))), w -> w.entry)"
+    clouds = clusters.join(words.groupBy("cluster").agg(F.expr(cloud).alias("cloud")), "cluster", "left")
+    # One short row for each of the 15 clusters.
+    carriers = F.broadcast(clouds.selectExpr("article_id", "coalesce(cloud, array()) AS cloud"))
+    return labels.join(carriers, "article_id", "left")
+
+
 def nearest_centroid_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's nearest category centre, and whether that is its own category."""
     points = inputs.points_with_category(spark, data_dir)
@@ -148,9 +187,8 @@ def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dbscan_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the same dense groups from a much narrower neighbour search."""
-    labels = density.dbscan(inputs.points(spark, data_dir), search_share=QUICK_SEARCH_SHARE)
-    return labels.drop("kind")
+    """Only the dense groups, without reports. The full radius is searched: a narrower search breaks chains."""
+    return density.dbscan(inputs.points(spark, data_dir)).drop("kind")
 
 
 def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +197,12 @@ def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_density(points, density.dbscan(points, min_neighbours=DEFAULT_MIN_NEIGHBOURS))
 
 
+def tune_density_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare three radii and two minimum sizes by their clusters, noise and silhouette."""
+    folder = JobFolder.fresh(spark, "density_tuning")
+    return run_density_tuning(folder, inputs.points(spark, data_dir), *inputs.archive_terms(spark, data_dir))
+
+
 def dbscan_cluster_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten keywords of each dense group."""
     labels = density.dbscan(inputs.points(spark, data_dir))
@@ -190,6 +234,15 @@ def article_map_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return places
 
 
+def tsne_article_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article's place on a t-SNE map, which keeps close articles together, with its dense group."""
+    points = inputs.points(spark, data_dir)
+    places, labels = concurrently(spark, lambda: tsne_map(points), lambda: density.dbscan(points).drop("kind"))
+    mapped = materialize(places.join(labels, "article_id"))
+    clustering.write_map(JobFolder.fresh(spark, "tsne_map"), mapped, "cluster")
+    return mapped
+
+
 def similar_articles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five similar articles for every article, without comparing all pairs."""
     points = inputs.points(spark, data_dir).withColumnRenamed("article_id", "id")

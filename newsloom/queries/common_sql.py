@@ -25,9 +25,9 @@ def stop_list(name: str) -> str:
     return f"(SELECT word FROM stop_words WHERE list_name = '{name}')"
 
 
-def main_categories(table: str) -> str:
+def main_categories(table: str, n: int = 15) -> str:
     return f"""(SELECT category FROM {table} WHERE category IS NOT NULL
-                GROUP BY category ORDER BY count(*) DESC, category LIMIT 15)"""
+                GROUP BY category ORDER BY count(*) DESC, category LIMIT {n})"""
 
 
 def json_fields(record: str) -> str:

@@ -10,7 +10,7 @@ from newsloom.operators.points import check_alignment
 from newsloom.operators.sampling import sample
 from newsloom.plans.article_store import ArticleStore
 from newsloom.plans.feed_loading import run_feed_loading
-from newsloom.plans.preparation import run_preparation, write_summary
+from newsloom.plans.preparation import publish_corpus, read_published_corpus, run_preparation, write_summary
 from newsloom.queries import inputs
 from newsloom.session import materialize
 from newsloom.sources.folder import JobFolder, read_csv
@@ -18,6 +18,7 @@ from newsloom.sources.json_files import restore_feed
 from newsloom.sources.tables import ARTICLE_FIELDS, SCHEMAS, read_table
 
 TRIAL_SAMPLE = 10_000
+REPUBLISHED_CATEGORIES = 20
 
 
 def load_feed_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +115,16 @@ def prepare_news_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_preparation(spark, inputs.export_articles(folder, data_dir), folder.root, rules)
 
 
+def republish_news_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archive's corpus, then replace it by that of the merged store with 20 categories."""
+    folder = JobFolder.fresh(spark, "republishing")
+    location, rules = folder.path("published"), inputs.cleaning_lexicon(spark, data_dir)
+    publish_corpus(spark, inputs.export_articles(folder, data_dir), location, rules)
+    folder.write_json("merged.json", merge_feed_into_articles(spark, data_dir).drop("outcome"))
+    publish_corpus(spark, folder.path("merged.json"), location, rules, n_categories=REPUBLISHED_CATEGORIES)
+    return read_published_corpus(spark, location).drop("article_id")
+
+
 def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many articles each preparation step removes."""
     articles = read_table(spark, data_dir, "articles")

@@ -2,13 +2,18 @@
 
 from newsloom.queries import common_sql as common
 
-_CORPUS = f"""{common.FILLED},
-main AS (SELECT * FROM articles WHERE category IN {common.main_categories("articles")}),
+
+def _corpus(n_categories: int) -> str:
+    return f"""{common.FILLED},
+main AS (SELECT * FROM articles WHERE category IN {common.main_categories("articles", n_categories)}),
 with_content AS (SELECT * FROM filled SEMI JOIN main USING (article_id)),
 originals AS (SELECT min(article_id) AS article_id, * EXCLUDE article_id FROM with_content GROUP BY ALL),
 {common.cleaned_texts("originals", "article_id")},
 corpus AS (SELECT * FROM cleaned WHERE word_count >= 3)"""
 
+
+_CORPUS = _corpus(15)
+
 LOAD_FEED_STRICT = f"""
 WITH {common.PARSED_LINES}
 SELECT file_name, count(*) AS n_lines, count(*) - count(record) AS n_bad,
@@ -132,6 +137,13 @@ QUALIFY row_number() OVER (PARTITION BY word ORDER BY origin, length(lemma), lem
 
 PREPARE_NEWS_CORPUS = f"WITH {_CORPUS} SELECT * FROM corpus"
 
+REPUBLISH_NEWS_CORPUS = f"""
+WITH merged AS ({MERGE_FEED_INTO_ARTICLES})
+SELECT * EXCLUDE article_id FROM (
+    WITH articles AS (SELECT row_number() OVER (ORDER BY link) AS article_id, * EXCLUDE outcome FROM merged),
+    {_corpus(20)}
+    SELECT * FROM corpus)"""
+
 PREPARATION_FUNNEL = f"""
 WITH {_CORPUS},
 sizes AS (

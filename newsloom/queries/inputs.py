@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsloom.functions.json_text import as_file_line
 from newsloom.functions.text import article_text, plain_words
 from newsloom.operators import lexicon, tfidf
+from newsloom.operators.corpus import prepare_corpus
 from newsloom.operators.partitioning import spread
 from newsloom.operators.points import usable_points, with_category
+from newsloom.operators.ranking import numbered
 from newsloom.sources.folder import JobFolder
 from newsloom.sources.tables import read_table
 
@@ -57,3 +60,17 @@ def export_articles(folder: JobFolder, data_dir: str) -> str:
     """Write the archive as JSON lines, the format that the batch jobs take, and return the path."""
     folder.write_json("articles.json", spread_table(folder.spark, data_dir, "articles"))
     return folder.path("articles.json")
+
+
+def export_corpus(folder: JobFolder, data_dir: str) -> str:
+    """Write the prepared archive as CSV, the format that the feature job takes, and return the path."""
+    articles = read_table(folder.spark, data_dir, "articles")
+    folder.write_csv("prepared.csv", prepare_corpus(articles, cleaning_lexicon(folder.spark, data_dir)))
+    return folder.path("prepared.csv")
+
+
+def export_feed(folder: JobFolder, data_dir: str) -> tuple[str, DataFrame]:
+    """Write the captured feed as files. Returns their path, and each ``line_id`` by the jobs' ``article_id``."""
+    lines = numbered(read_table(folder.spark, data_dir, "feed_lines"), ["line_id"], "article_id")
+    folder.write_lines("feed.json", lines.select(as_file_line("line")))
+    return folder.path("feed.json"), lines.select("article_id", "line_id")

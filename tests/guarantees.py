@@ -236,6 +236,21 @@ def kmeans_cluster_keywords(result, data_dir):
     assert_keywords(result, "cluster", data_dir)
 
 
+def kmeans_cluster_word_clouds(result, data_dir):
+    points, matrix = load_points(data_dir)
+    assert_good_clusters(matrix, aligned(result, points).cluster)
+    words = frame(
+        f"""SELECT * FROM (SELECT article_id, unnest({common_sql.plain_words()}) AS word FROM articles)
+            WHERE word NOT IN {common_sql.stop_list("cleaning")}""",
+        data_dir,
+    ).merge(result[["article_id", "cluster"]])
+    carriers = result[result.cloud.notna()]
+    assert sorted(carriers.article_id) == sorted(result.groupby("cluster").article_id.min())
+    for cluster, cloud in zip(carriers.cluster, carriers.cloud):
+        top = sorted(words.word[words.cluster == cluster].value_counts().items(), key=lambda w: (-w[1], w[0]))[:100]
+        assert [tuple(entry.values()) for entry in cloud] == [(word, n, n / top[0][1]) for word, n in top]
+
+
 def kmeans_k_sweep(result, data_dir):
     _, matrix = load_points(data_dir)
     result = result.set_index("k").sort_index()
@@ -283,6 +298,20 @@ def dbscan_approximate(result, data_dir):
     assert n_pairs("cluster", "exact") >= max(0.9 * n_pairs("exact"), 0.98 * n_pairs("cluster"))
 
 
+def tune_density_clustering(result, data_dir):
+    _, matrix = load_points(data_dir)
+    settings = [(radius, minimum) for radius in (0.3, 0.4, 0.5) for minimum in (5, 10)]
+    for row, (radius, minimum) in zip(result.sort_values("setting_no").itertuples(), settings, strict=True):
+        labels = density_labels(matrix, radius, minimum)
+        sizes, clustered = np.bincount(labels[labels >= 0]), labels >= 0
+        n_core = sum((gaps <= radius).sum() >= minimum for gaps in distance_rows(matrix, matrix))
+        assert (row.eps, row.min_samples, row.n_clusters, row.n_core) == (radius, minimum, len(sizes), n_core)
+        assert (row.n_noise, row.largest_cluster) == ((~clustered).sum(), sizes.max(initial=0))
+        assert row.noise_share == pytest.approx((~clustered).mean())
+        expected = mean_silhouette(matrix[clustered], labels[clustered]) if len(sizes) > 1 else np.nan
+        assert row.silhouette == pytest.approx(expected, abs=0.01, nan_ok=True)
+
+
 def feed_to_clusters_resumable(result, data_dir):
     corpus = frame(
         f"""WITH {common_sql.DELIVERIES},
@@ -328,6 +357,24 @@ def article_map_2d(result, data_dir):
     assert result.is_shown.sum() == min(5000, len(points))
 
 
+def tsne_article_map(result, data_dir):
+    points, matrix = load_points(data_dir)
+    result, centred = aligned(result, points), matrix - matrix.mean(0)
+    labels = result.cluster.to_numpy()
+    assert list(labels) == list(density_labels(matrix))
+
+    def ten_nearest(places):
+        rows = (row.argsort(kind="stable")[:11] for row in distance_rows(places, places))
+        return np.array([row[row != own][:10] for own, row in enumerate(rows)])
+
+    flat = centred @ np.linalg.svd(centred, full_matrices=False).Vh[:2].T
+    nearest = [ten_nearest(places) for places in (result[["x", "y"]].to_numpy(), matrix, flat)]
+    spread, ideal, linear = (np.linalg.norm(matrix[found] - matrix[:, None], axis=2).mean() for found in nearest)
+    assert spread - ideal < linear - spread
+    is_core = np.array([(row <= 0.5).sum() >= 10 for row in distance_rows(matrix, matrix)])
+    assert (labels[nearest[0][:, 0]] == labels)[is_core].mean() >= 0.85
+
+
 def similar_articles_approx(result, data_dir):
     points, matrix = load_points(data_dir)
     queries = dict(zip(points.article_id, matrix))
@@ -352,6 +399,15 @@ def predicted_categories(result, data_dir):
     assert (both.predicted == both.category)[both.is_test].mean() >= 0.5
 
 
+def classifier_confusion_matrix(result, data_dir):
+    articles, cells = result[result.row_kind == "article"], result[result.row_kind == "cell"].sort_values("row_id")
+    predicted_categories(articles.rename(columns={"row_id": "article_id", "actual": "category"}), data_dir)
+    names, counts = sorted(set(articles.actual)), articles[articles.is_test].groupby(["actual", "predicted"]).size()
+    expected = [(actual, guess, counts.get((actual, guess), 0)) for actual in names for guess in names]
+    assert list(zip(cells.actual, cells.predicted, cells.n_articles)) == expected
+    assert list(cells.row_id) == list(range(len(expected))) and cells.is_test.all()
+
+
 def stream_feed_categorization(result, data_dir):
     lines = frame(
         f"""WITH {common_sql.DELIVERIES}

@@ -12,7 +12,7 @@ from newsloom.operators.classifiers import LinearSvm
 from newsloom.plans import feed_chain, training
 from newsloom.plans.clustering import run_clustering
 from newsloom.plans.features import run_features
-from newsloom.plans.preparation import read_corpus, run_preparation
+from newsloom.plans.preparation import read_corpus, read_published_corpus, run_preparation
 from newsloom.queries import corpus_sql, inputs
 from newsloom.sources.folder import JobFolder
 from newsloom.sources.json_files import restore_feed
@@ -39,12 +39,15 @@ def run(job, **options):
     cli.main([*job.split(), *flags])
 
 
-def test_three_jobs_hand_their_files_on(spark, small_dir, article_file, folder):
+def test_the_jobs_hand_their_files_on(spark, small_dir, article_file, folder):
     prepared, features, clusters = (folder.child(name) for name in ("prepared", "features", "clusters"))
     run("prepare", input=article_file("article_id"), tables=small_dir, output=prepared.root)
     run("features", corpus=prepared.path("corpus.csv"), tables=small_dir, output=features.root)
     stored = {"features": features.path("svd_features"), "articles": features.path("corpus.csv")}
-    run("cluster", **stored, models=features.root, tables=small_dir, output=clusters.root, max_k=5)
+    run("cluster", **stored, models=features.root, tables=small_dir, output=clusters.root, max_k=5, keywords=3)
+    run("tune-density", **stored, models=features.root, output=folder.path("tuning"), radii=0.4, min_neighbours=4)
+    saved = {"models": features.root, "centres": clusters.root}
+    run("place", input=article_file(), **saved, tables=small_dir, output=folder.path("new"))
 
     (summary,) = run_sql(corpus_sql.CORPUS_SUMMARY, small_dir).to_pylist()
     assert list(read_figures(prepared, "summary.txt").values()) == list(map(str, summary.values()))
@@ -53,7 +56,9 @@ def test_three_jobs_hand_their_files_on(spark, small_dir, article_file, folder):
     assert len(read_csv_report(prepared, "input_profile.csv")) == 6
     assert 0 < float(read_figures(features, "explained_variance.txt")["Explained variance ratio"]) <= 1
     assert len(read_csv_report(clusters, "kmeans_cluster_labels.csv")) == summary["total_articles"]
-    assert len(read_lines(clusters, "kmeans_cluster_keywords.txt")) == 5
+    assert [line.count(",") for line in read_lines(clusters, "kmeans_cluster_keywords.txt")] == [2] * 5
+    assert len(read_csv_report(folder, "tuning/settings.csv")) == 1
+    assert folder.read_table("new/placed_articles").count() > summary["total_articles"]
 
 
 def test_preparation_needs_only_description_and_category(spark, small_dir, article_file, folder):
@@ -65,6 +70,28 @@ def test_preparation_needs_only_description_and_category(spark, small_dir, artic
     assert read_corpus(spark, folder.path("corpus.csv")).columns == list(corpus.columns)
 
 
+def test_readers_get_the_last_finished_run_of_a_location(spark, small_dir, folder, tmp_path, monkeypatch):
+    # Made-up articles from a source with other field names.
+    records = [{"category": name, "the body": "zork quux blip", "title": f"Zap {n}"} for n, name in enumerate("AAABBC")]
+    (tmp_path / "a.json").write_text("\n".join(map(json.dumps, records)))
+    options = {"input": tmp_path / "a.json", "tables": small_dir, "content_column": "the body", "title_column": "title"}
+
+    def published():
+        texts = [row.combined_text for row in read_published_corpus(spark, folder.root).collect()]
+        return texts, read_figures(folder.current(), "summary.txt")["Total articles"]
+
+    def stop(*_):
+        raise InterruptedError
+
+    run("prepare --publish", **options, output=folder.root, categories=1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("newsloom.plans.preparation.write_summary", stop)
+        run("prepare --publish", **options, output=folder.root, categories=2)
+    assert published() == (["zap zork quux blip"] * 3, "3")
+    run("prepare --publish", **options, output=folder.root, categories=2)
+    assert published() == (["zap zork quux blip"] * 5, "5")
+
+
 def test_preparation_names_the_missing_content_column(spark, small_dir, article_file, folder):
     lexicon = inputs.cleaning_lexicon(spark, small_dir)
     with pytest.raises(ValueError, match="short_description"):
