@@ -156,7 +156,21 @@ def index_benchmark(
     return BenchmarkIndex(vocabulary, Lookup.of(blocks), described, hamming, widths, longest or 1, rarest)
 
 
-def _words(text: str) -> Column:
+def with_item_parts(benchmark: DataFrame, min_words: int = 8, text_column: str = "text") -> DataFrame:
+    """Add, under each item's id, its single lines and its two outer lines together, from ``min_words`` words.
+
+    Line deduplication takes the inner lines out of a leaked item. These rows find what it leaves.
+    """
+
+    def parts(lines: Column) -> Column:
+        outer = F.when(F.size(lines) > 2, F.concat_ws("\n", F.get(lines, 0), F.get(lines, F.size(lines) - 1)))
+        return F.filter(F.array_append(lines, outer), lambda part: F.size(_words(part)) >= min_words)
+
+    texts = F.array_union(F.array(text_column), bind(F.split(text_column, "\n"), parts))
+    return benchmark.withColumn(text_column, F.explode_outer(texts))
+
+
+def _words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _SEPARATORS), "")
 
 

@@ -109,6 +109,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+QUERIES = (
+    secret_spans,
+    toxicity_scores,
+    url_verdicts,
+    near_duplicate_components,
+    stored_token_ids,
+    deduplicated_lines,
+    embedding_neighbours,
+    benchmark_contamination,
+    bpe_round_trip,
+)
+
+
 def trained_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The classifier learned from three quarters of the labels; the rest stay free for evaluation."""
     return fit_toxicity(docs, labels.where(~_is_held_out()))

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from newsloom.llm.decontamination import WEIGHT_UNITS, index_benchmark
+from newsloom.llm.decontamination import WEIGHT_UNITS, index_benchmark, with_item_parts
 from newsloom.llm.simhash import HammingIndex, simhash
 from tests.llm.samples import ODD_TEXTS, assert_clashing_columns_kept, edited, prose, with_clashing_columns, words
 
@@ -95,6 +95,15 @@ def test_odd_rows(spark, documents):
     assert index.flag(documents([])).collect() == []
 
 
+def test_parts_find_an_item_that_lost_its_inner_lines(spark, documents):
+    rng = random.Random(4)
+    first, inner, last = (prose(rng, n) for n in (5, 20, 4))
+    items = benchmark(spark, [f"{first}\n{inner}\n{last}", None])
+    docs = documents([f"{prose(rng, 9)} {part} {prose(rng, 9)}" for part in (f"{first}\n{last}", inner, first)])
+    flagged = index_benchmark(with_item_parts(items)).flag(docs).orderBy("doc_id")
+    assert [row.item_ids for row in flagged.collect()] == [[0], [0], []]
+
+
 def test_an_empty_benchmark_leaves_all_documents_clean(spark, documents):
     flagged = index_benchmark(benchmark(spark, [])).flag(documents(["a b c d e f"]))
     assert [row.contaminated for row in flagged.collect()] == [False]
