@@ -2,20 +2,24 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+Null and empty texts pass every filter and get no tokens. Rows that repeat id and text stay or go together.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm.bpe import BpeCodec
-from newsloom.llm.decontamination import index_benchmark
+from newsloom.llm.decontamination import index_benchmark, with_item_parts
 from newsloom.llm.jaccard_join import drop_near_duplicates
 from newsloom.llm.line_dedup import dedup_lines
 from newsloom.llm.queries import BYTE_VOCABULARY, tokenizer_file, trained_toxicity_model
 from newsloom.llm.tables import read_table
 from newsloom.operators.partitioning import spread
+from newsloom.session import build_session
 from newsloom.sources.folder import JobFolder
 
 
@@ -44,8 +48,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item at a similarity of 0.8 over five-word shingles."""
-    index = index_benchmark(read_table(spark, sf_dir, "benchmark"), shingle_words=5)
+    """Drop the documents that hold a benchmark item at a similarity of 0.8 over five-word shingles.
+
+    The parts of an item count too, since removing repeated lines may have left only those.
+    """
+    index = index_benchmark(with_item_parts(read_table(spark, sf_dir, "benchmark")), shingle_words=5)
     return _unwrapped(index.flag(_wrapped(docs), threshold=0.8).where("NOT contaminated"))
 
 
@@ -94,3 +101,11 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(wrapped: DataFrame) -> DataFrame:
     return wrapped.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a clean corpus.")
+    parser.add_argument("--tables", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for each stage's result; reuse it to resume")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables, arguments.output)
