@@ -55,8 +55,9 @@ def find_families(listed: DataFrame, threshold: Fraction) -> DataFrame:
     hubs = shared.groupBy("vertex", level.alias("level")).agg(rarest_first.alias("hubs"))
     n_spare = constant_array(_spare_parts(np.arange(_LEVELS), threshold), "bigint")[F.col("level")]
     kept = F.slice("hubs", 1, F.greatest(F.size("hubs") - n_spare, F.lit(0)).cast("int"))
-    edges = hubs.select(F.col("vertex").alias("a"), F.explode(F.array_distinct(kept)).alias("b"))
-    return connected_components(edges.where("a != b")).toDF("vertex", "family")
+    # Tying a set's hubs to one of them gives the near copies of a hot text the same few edges.
+    edges = hubs.select(F.array_min(kept).alias("a"), F.explode(F.array_union(kept, F.array("vertex"))).alias("b"))
+    return connected_components(edges.where("a != b").distinct()).toDF("vertex", "family")
 
 
 def _level(sizes: np.ndarray) -> np.ndarray:

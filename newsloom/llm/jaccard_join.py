@@ -3,7 +3,7 @@
 Equal sets are merged first. The others meet in tiles: blocks of bounded size from one family and
 from the same or adjacent size bands, so that every possible pair meets exactly once. A tile bounds
 overlaps by bitmap signatures, intersects the pairs that pass, and returns one row per linked set.
-Pairs never become rows.
+Pairs never become rows, and the tight core of a huge family is linked without being compared.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from newsloom.llm.batches import map_texts
 from newsloom.llm.columns import document_key
 from newsloom.llm.families import find_families, part_keys
+from newsloom.llm.family_cores import core_links, with_cores
 from newsloom.llm.lookup import Lookup
 from newsloom.llm.shingle_sets import ShingleSets, linked_pairs
 from newsloom.operators.components import connected_components, link
@@ -82,8 +83,10 @@ def _link_documents(docs: DataFrame, similarity: float, width: int, id_column: s
         copies.agg(vertex, F.min("doc").alias("doc"), F.max("n_shingles").alias("size"), F.count("*").alias("copies"))
     )
     families = find_families(copies.agg(vertex, F.first("keys").alias("keys")), threshold)
-    tiles = _tiles(materialize(sets.drop("digest").join(families, "vertex")), texts, threshold)
-    linked = _components(materialize(_compare(tiles, width, threshold)), sets)
+    members = Lookup.of(sets.drop("digest").join(families, "vertex")).join(texts, "doc").drop("doc")
+    members = with_cores(materialize(members.dropDuplicates(["vertex"])), width, threshold, BLOCK_SETS)
+    compared = _compare(_tiles(members, threshold), width, threshold).union(core_links(members))
+    linked = _components(materialize(compared), sets)
 
     outcomes = sets.join(linked, "vertex", "left").select(
         "digest",
@@ -104,26 +107,25 @@ def _profile(texts: DataFrame, width: int, threshold: Fraction) -> Column:
     return map_texts(texts.sparkSession, "text", profile, "n_shingles bigint, digest binary, keys array<bigint>")
 
 
-def _tiles(members: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+def _tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Send each member's text to the tiles of its block; ``is_left`` tells on which side it stands."""
     # Linked sets differ in size by at most the factor 1 / threshold, the width of a band.
     band_width = math.log(1 / threshold) + 1e-9
     banded = members.withColumn("band", F.floor(F.log("size") / band_width))
     n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
-    bands = banded.groupBy("family", "band").agg(n_blocks.alias("n_blocks"))
+    bands = banded.groupBy("family", "band", "in_core").agg(n_blocks.alias("n_blocks"))
 
     def block(number: Column) -> Column:
-        return F.struct("band", number.alias("number"))
+        return F.struct("band", "in_core", number.alias("number"))
 
     adjacent = Window.partitionBy("family").orderBy("band").rangeBetween(-1, 1)
     own_blocks = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), block)
-    layout = bands.withColumn("partners", F.flatten(F.collect_list(own_blocks).over(adjacent)))
-    partner_bytes = 32 * F.size("partners")
-    placed = Lookup.of(Lookup.of(layout, partner_bytes).join(banded, "family", "band"), partner_bytes)
+    nearby = bands.withColumn("partners", F.flatten(F.collect_list(own_blocks).over(adjacent)))
+    layout = nearby.withColumn("partners", F.filter("partners", lambda other: ~(other["in_core"] & F.col("in_core"))))
+    placed = Lookup.of(layout, 40 * F.size("partners")).join(banded, "family", "band", "in_core")
 
-    filled = placed.join(texts, "doc").dropDuplicates(["vertex"]).withColumn("partner", F.explode("partners"))
     own = block(F.pmod(F.xxhash64("vertex"), "n_blocks"))
-    return filled.select(
+    return placed.withColumn("partner", F.explode("partners")).select(
         F.struct("family", F.least(own, "partner").alias("a"), F.greatest(own, "partner").alias("b")).alias("tile"),
         F.when(own != F.col("partner"), own < F.col("partner")).alias("is_left"),
         "vertex",

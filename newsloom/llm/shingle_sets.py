@@ -54,10 +54,14 @@ class ShingleSets:
         np.bitwise_xor.at(bitmaps, slots, np.uint64(1) << (self.values & np.uint64(63)))
         return bitmaps.reshape(-1, n_words)
 
+    def majority(self) -> np.ndarray:
+        """The members that more than half of the sets hold."""
+        members, holders = np.unique(self.values, return_counts=True)
+        return members[2 * holders > len(self)]
+
     def departures(self) -> ShingleSets:
         """Where each set differs from the majority. Any two of these differ just as the sets do."""
-        members, holders = np.unique(self.values, return_counts=True)
-        majority = members[2 * holders > len(self)]
+        majority = self.majority()
         return self.of_arrays([np.setxor1d(self[row], majority, assume_unique=True) for row in range(len(self))])
 
     def overlaps(self, probe: np.ndarray) -> np.ndarray:

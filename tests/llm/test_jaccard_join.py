@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from newsloom.llm import jaccard_join
 from newsloom.llm.families import part_keys
 from newsloom.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from newsloom.llm.shingle_sets import ShingleSets, linked_pairs
@@ -68,6 +69,22 @@ def test_components_and_links_equal_brute_force(documents, any_limits, threshold
     assert sorted(map(tuple, found)) == brute_force(texts, threshold, width)
 
 
+def test_a_hot_group_of_near_copies_costs_no_more_than_its_size(documents, monkeypatch):
+    rng, n_tiled, compare = random.Random(3), [], jaccard_join._compare
+    original = words(rng, 200)
+    texts = [" ".join(edited(rng, original, 1, lambda: f"new{number}")) for number in range(6000)]
+    texts += [" ".join(original[:185]), " ".join(original[:140])]
+
+    def counting(tiles, *arguments):
+        n_tiled.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    found = jaccard_components(documents(texts)).groupBy("component_id", "n_links").count().collect()
+    assert sorted(map(tuple, found)) == [(0, 6000, 6001), (6001, 0, 1)]
+    assert n_tiled[0] < len(texts)
+
+
 def test_the_threshold_itself_links(documents):
     ten = [f"w{number}" for number in range(10)]
     texts = [" ".join(ten), " ".join(ten[:9]), " ".join([*ten[1:], "other"])]
