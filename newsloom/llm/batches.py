@@ -12,6 +12,8 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.llm.columns import valid_text
+
 BATCH_BYTES = 5 << 20
 RUN_BYTES = 1 << 20
 CACHED_WORDS = 500_000
@@ -41,14 +43,14 @@ def runs(texts: pa.Array, times: int = 1) -> Iterator[slice]:
 def map_texts(
     spark: SparkSession, text: Column | str, convert: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
-    """The column that ``convert`` makes of runs of ``text``, in which null has become empty."""
+    """The column that ``convert`` makes of runs of ``valid_text(text)``."""
     limit_batches(spark)
 
     @F.arrow_udf(result_type)
     def converted(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([convert(texts[run].fill_null("")) for run in runs(texts)])
+        return pa.concat_arrays([convert(texts[run]) for run in runs(texts)])
 
-    return converted(text)
+    return converted(valid_text(text))
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

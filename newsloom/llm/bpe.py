@@ -134,7 +134,7 @@ class Vocabulary:
         self._strings = pa.array([strings.get(number, b"") for number in range(max(strings) + 2)], pa.binary())
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
-        encoded = [self._encode(text.decode(errors="replace")) for text in texts.cast(pa.binary()).to_pylist()]
+        encoded = [self._encode(text) for text in texts.to_pylist()]
         ids = np.frombuffer(b"".join(encoded), np.int32)
         return list_array([len(document) // ids.itemsize for document in encoded], ids)
 

@@ -17,6 +17,11 @@ def document_key(id_column: str, text_column: str) -> Column:
     )
 
 
+def valid_text(text: Column | str) -> Column:
+    """Text that Python can take: null becomes empty, and broken UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def digest(text: Column | str) -> Column:
     """Sixteen bytes that stand for a text of any length in shuffles."""
     return F.unhex(F.md5(text))

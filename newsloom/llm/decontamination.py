@@ -52,7 +52,8 @@ class BenchmarkIndex:
 
         own, theirs = F.col("fingerprint"), F.col("item_fingerprint")
         probes = windows.select("*", F.inline(self.hamming.probes(own)))
-        near = self.blocks.join(probes, "size", "block", "value").where(self.hamming.accepts(own, theirs, F.col("block")))
+        met = self.blocks.join(probes, "size", "block", "value")
+        near = met.where(self.hamming.accepts(own, theirs, F.col("block")))
 
         in_both = F.filter("features", lambda feature: F.array_contains("item_keys", feature["key"]))
         similarity = bind(array_sum(in_both["weight"]), lambda both: both / (F.expr("weight + item_weight") - both))
@@ -127,7 +128,8 @@ def index_benchmark(
         .agg(F.collect_set("id").alias("item_ids"))
         .withColumns({"item": F.xxhash64("words"), "width": F.least(F.size("words"), F.lit(shingle_words))})
     )
-    n_items, longest, widths = items.selectExpr("count(*)", "max(size(words) - width + 1)", "collect_set(width)").first()
+    extent = items.selectExpr("count(*)", "max(size(words) - width + 1)", "collect_set(width)")
+    n_items, longest, widths = extent.first()
     widths = tuple(sorted(widths)) or (shingle_words,)
 
     shingles = _shingles(items.drop("item_ids"), widths)

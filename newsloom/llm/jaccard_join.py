@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.llm.batches import map_texts
-from newsloom.llm.columns import document_key
+from newsloom.llm.columns import document_key, valid_text
 from newsloom.llm.families import find_families, part_keys
 from newsloom.llm.family_cores import core_links, with_cores
 from newsloom.llm.lookup import Lookup
@@ -70,7 +70,7 @@ def _link_documents(docs: DataFrame, similarity: float, width: int, id_column: s
     if not 0 < similarity <= 1 or width < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs at least one word.")
     threshold = Fraction(similarity).limit_denominator(10**6)
-    texts = docs.select(document_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
+    texts = docs.select(document_key(id_column, text_column).alias("doc"), valid_text(text_column).alias("text"))
     profiled = texts.select("doc", _profile(texts, width, threshold).alias("profile"))
     profiles = materialize(
         profiled.select("doc", "profile.*", F.monotonically_increasing_id().alias("row")).withColumn(

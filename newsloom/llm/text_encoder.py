@@ -95,10 +95,11 @@ def _once(encode: Callable[[pa.Array], pa.BinaryArray], values: pa.Array) -> pa.
 
 
 def _is_wordwise(definition: dict) -> bool:
+    specials = [token["content"] for token in definition["added_tokens"]]
     return bool(
         (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
         and definition["model"].get("end_of_word_suffix")
         and not definition["model"].get("dropout")
-        and all(token["content"][0] == "<" and len(token["content"].split()) == 1 for token in definition["added_tokens"])
+        and all(special.startswith("<") and special.split() == [special] for special in specials)
     )

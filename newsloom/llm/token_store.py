@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from newsloom.functions.vectors import constant_array
 from newsloom.llm.batches import limit_batches, offsets_of, once_per_worker, runs
 from newsloom.llm.bit_planes import PLANE_BITS, PlaneCodec
+from newsloom.llm.columns import valid_text
 from newsloom.llm.text_encoder import TextEncoder
 from newsloom.sources.folder import JobFolder
 
@@ -136,9 +137,7 @@ def write_token_store(
             yield pa.RecordBatch.from_pylist([frame], frame_schema)
             ids_before += len(ids)
 
-    texts = docs.select(
-        F.col(id_column).cast("bigint").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text")
-    )
+    texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), valid_text(text_column).alias("text"))
     ordered = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     frames = ordered.mapInArrow(pack, _FRAME).withColumn("part", F.spark_partition_id())
     options = {"parquet.block.size": _ROW_GROUP_BYTES, "parquet.enable.dictionary": False}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.batches import chain, hash_words, limit_batches, map_texts, runs
+from newsloom.llm.columns import valid_text
 from newsloom.llm.ftrl import Ftrl, sigmoid
 from newsloom.llm.lookup import Lookup
 from newsloom.operators.sampling import draw
@@ -90,7 +91,7 @@ def fit_toxicity(
     marked = labels.select(F.col(id_column).alias("id"), label.alias("label")).where("label IN (0, 1)").dropna()
     if max_examples is not None:
         marked = marked.groupBy("id").agg(F.max("label").alias("label")).orderBy(draw("id")).limit(max_examples)
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), valid_text(text_column).alias("text"))
     examples = Lookup.of(marked).join(texts, "id").groupBy("text").agg(F.max("label").alias("label"))
     examples = materialize(examples.withColumn("draw", draw("text")))
 

@@ -20,6 +20,13 @@ def test_workers_get_long_texts_in_small_batches(spark):
     assert texts.select(F.max(batch_bytes("text"))).first()[0] < 1.1 * batches.BATCH_BYTES
 
 
+def test_null_and_broken_texts_reach_python_as_valid_ones(spark):
+    # Deliberately corrupted for the test: the byte FF never occurs in UTF-8.
+    texts = spark.sql("SELECT explode(array(NULL, CAST(X'61FF' AS string))) AS text")
+    spelled = batches.map_texts(spark, "text", lambda run: pa.array(map(ascii, run.to_pylist())), "string")
+    assert [row[0] for row in texts.select(spelled).collect()] == ["''", r"'a\ufffd'"]
+
+
 def test_the_word_cache_stays_bounded(monkeypatch):
     monkeypatch.setattr(batches, "CACHED_WORDS", 5)
     cache = batches.WordCache(str.encode)
