@@ -57,7 +57,7 @@ def other_folds(n_folds: int) -> list[str]:
     return [f"fold != {fold}" for fold in range(1, n_folds + 1)]
 
 
-def fit_biases(ratings: DataFrame, fits: Sequence[str] = ALL_RATINGS, sweeps: int = SWEEPS) -> Biases:
+def fit_biases(ratings: DataFrame, fits: Sequence[str] = ALL_RATINGS) -> Biases:
     """Alternate between article and user biases (Koren, 2010), for several ``fits`` at once.
 
     Each fit is a condition that picks its training ratings, so cross-validation takes no more
@@ -74,7 +74,7 @@ def fit_biases(ratings: DataFrame, fits: Sequence[str] = ALL_RATINGS, sweeps: in
             _bias_lookup(rows, "article_id", n_articles) as with_article_bias,
         ):
             known = rows.withColumn("bias", F.array_repeat(F.lit(0.0), len(fits)))
-            for _ in range(sweeps):
+            for _ in range(SWEEPS):
                 article_biases = _solve(known, "article_id", fits, means)
                 user_biases = _solve(with_article_bias(article_biases), "user_id", fits, means)
                 known = with_user_bias(user_biases)

@@ -4,7 +4,7 @@ Each level divides every cell around a few centres. A child knows how close its
 wall with each sibling. Distances do not grow when projected on the line between two centres, so a
 query is at least as far from all of a child's points as its own distance to the wall plus that
 clearance, and children beyond its radius are skipped. All groups of a table are divided in the same
-jobs, and no centre ever reaches the driver.
+jobs, and no process ever holds more than one cell's centres.
 """
 
 from __future__ import annotations

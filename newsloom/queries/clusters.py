@@ -23,7 +23,7 @@ from newsloom.queries import inputs
 from newsloom.queries.features import document_vectors
 from newsloom.session import cached, concurrently, materialize
 from newsloom.sources.folder import JobFolder
-from newsloom.sources.tables import read_table, table_path
+from newsloom.sources.tables import table_path
 
 N_SIMILAR = 5
 DEFAULT_MIN_NEIGHBOURS = 5
@@ -129,7 +129,7 @@ def kmeans_cluster_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
     report = clusters.drop("article_id").join(words, "cluster", "left").orderBy("cluster", "rank")
     JobFolder.fresh(spark, "word_clouds").write_csv("cluster_words.csv", report)
 
-    cloud = "transform(sort_array(collect_list(struct(rank, struct(word, occurrences, weight) AS entry))), w -> w.entry)"
+    cloud = "sort_array(collect_list(struct(rank, struct(word, occurrences, weight) AS entry))).entry"
     clouds = clusters.join(words.groupBy("cluster").agg(F.expr(cloud).alias("cloud")), "cluster", "left")
     # One short row for each of the 15 clusters.
     carriers = F.broadcast(clouds.selectExpr("article_id", "coalesce(cloud, array()) AS cloud"))
