@@ -48,6 +48,7 @@ def map_texts(
 
     @F.arrow_udf(result_type)
     def converted(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([convert(texts[run]) for run in runs(texts)])
 
     return converted(valid_text(text))
@@ -87,23 +88,24 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 class WordCache(dict):
-    """Remembers what ``encode`` gave for up to ``CACHED_WORDS`` short words.
+    """Remembers what ``encode`` gave for up to ``size`` short words, by default ``CACHED_WORDS``.
 
     Frequent words come early, so a full cache takes no more. It starts afresh after many misses,
     which lets it follow a corpus whose language changes.
     """
 
-    def __init__(self, encode: Callable[[Hashable], bytes]):
+    def __init__(self, encode: Callable[[Hashable], bytes], size: int | None = None):
         super().__init__()
         self._encode = encode
+        self._size = size or CACHED_WORDS
         self._misses = 0
 
     def __missing__(self, word: str | bytes) -> bytes:
         encoded = self._encode(word)
         self._misses += 1
-        if self._misses % (_MISSES_PER_CACHED_WORD * CACHED_WORDS) == 0:
+        if self._misses % (_MISSES_PER_CACHED_WORD * self._size) == 0:
             self.clear()
-        if len(self) < CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+        if len(self) < self._size and len(word) <= _LONGEST_CACHED_WORD:
             self[word] = encoded
         return encoded
 

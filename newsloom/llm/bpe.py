@@ -6,6 +6,7 @@ import json
 import re
 from array import array
 from collections.abc import Sequence
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -34,14 +35,15 @@ class BpeCodec:
     """Column expressions for the byte-level vocabulary in ``tokenizer_file``.
 
     The file is read where the job is submitted and broadcast. Both directions work row by row, with
-    no shuffle, in time that grows as n log n with the longest word.
+    no shuffle, in time that grows as n log n with the longest word. ``cached_words`` trades a worker's
+    memory, about 170 bytes a word, for speed; it never changes the result.
     """
 
-    def __init__(self, spark: SparkSession, tokenizer_file: str):
+    def __init__(self, spark: SparkSession, tokenizer_file: str, cached_words: int | None = None):
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         _require_plain_byte_level(json.loads(definition))
         self._spark = spark
-        self._vocabulary = once_per_worker(spark, Vocabulary, definition)
+        self._vocabulary = once_per_worker(spark, partial(Vocabulary, cached_words=cached_words), definition)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text; none for a null or empty one. A special token's text gives its id."""
@@ -114,7 +116,7 @@ class MergeTable:
 class Vocabulary:
     """The merges and token strings of one definition, as a task uses them."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int | None = None):
         parsed = json.loads(definition)
         self._ids = ids = parsed["model"]["vocab"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in parsed["model"]["merges"])
@@ -124,7 +126,7 @@ class Vocabulary:
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         # Which characters are letters depends on the Unicode version, so the vocabulary's library splits.
         self._pre_tokens = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._spaced_words = WordCache(self._encode_spaced_word)
+        self._spaced_words = WordCache(self._encode_spaced_word, cached_words)
 
         hidden = (byte for byte in range(256) if byte not in _VISIBLE_BYTES)
         to_latin1 = dict(enumerate(hidden, 256))
