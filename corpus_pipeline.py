@@ -22,6 +22,9 @@ from newsloom.operators.partitioning import spread
 from newsloom.session import build_session
 from newsloom.sources.folder import JobFolder
 
+# The earlier stages leave the executors' heaps fully grown, so the encoder takes little memory beside them.
+CACHED_WORDS = 150_000
+
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents and drop all that score 0.3 or more.
@@ -58,7 +61,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document: its byte-level ``token_ids``, and whether they decode to its text, null as empty."""
-    codec = BpeCodec(spark, tokenizer_file(BYTE_VOCABULARY))
+    codec = BpeCodec(spark, tokenizer_file(BYTE_VOCABULARY), CACHED_WORDS)
     coded = docs.select("doc_id", "text", codec.round_trip("text").alias("coded"))
     return coded.selectExpr(
         "doc_id",
