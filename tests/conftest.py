@@ -13,7 +13,7 @@ from tests.awkward import write_awkward_tables, write_first_rows
 LOW_LIMITS = {
     "cell_tree.FAN_OUT": 4,
     "components.EDGES_PER_TASK": 50,
-    "density.CELL_POINTS": 60,
+    "density.CELL_POINTS_PER_ROOT": 2,
     "embeddings.MAX_BROADCAST_WORDS": 200,
     "least_squares.RATINGS_PER_PART": 400,
     "least_squares.PARTS_PER_SUM": 3,

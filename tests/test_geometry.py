@@ -78,7 +78,8 @@ def test_well_separated_points_visit_few_cells(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("spacing", [0.25, 0.35, 0.45])
-def test_a_chain_of_clumps_across_many_cells_is_one_cluster(spark, folder, spacing):
+def test_a_chain_of_clumps_across_many_cells_is_one_cluster(spark, folder, monkeypatch, spacing):
+    monkeypatch.setattr(density, "CELL_POINTS_PER_ROOT", 2)
     matrix = np.random.default_rng(5).normal(0, 0.002, (2400, 100))
     matrix[:, 0] += spacing * np.repeat(np.arange(200), 12)
     vectors = as_points(spark, matrix).selectExpr("article_id", "CAST(features AS array<float>) AS features")
