@@ -32,11 +32,6 @@ def bind(value: Column | str, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def array_sum(values: Column) -> Column:
-    """The sum of an array of integers."""
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
-
-
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

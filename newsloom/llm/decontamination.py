@@ -4,7 +4,7 @@ Windows as long as the items slide over each document's shingles. A window's Sim
 a Hamming index of the items, and every candidate is verified by exact weighted Jaccard similarity.
 Shingles that no item has take no part in a fingerprint, but do count against the similarity. So a
 window made mostly of them cannot match and is never fingerprinted, which leaves one scan of the
-texts, with no shuffle of them.
+texts, with no shuffle of them. Windows are measured by running sums, so items may be of any length.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.columns import array_sum, bind, document_key
+from newsloom.llm.columns import bind, document_key
+from newsloom.llm.item_windows import fingerprinted_windows, shingles_around, with_overlaps
 from newsloom.llm.lookup import Lookup
 from newsloom.llm.simhash import HammingIndex, hamming_distance, simhash
 from newsloom.session import materialize
@@ -27,14 +28,14 @@ _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """A benchmark's shingles with their weights, its fingerprints by block, and its items' features."""
+    """A benchmark's shingles with their weights, its fingerprints by block, its items and their shingles."""
 
     vocabulary: Lookup
     blocks: Lookup
     items: Lookup
+    item_shingles: Lookup
     hamming: HammingIndex
     widths: tuple[int, ...]
-    longest: int
     unknown_weight: int
 
     def matches(
@@ -47,19 +48,13 @@ class BenchmarkIndex:
         """
         texts = docs.select(document_key(id_column, text_column).alias("doc"), _words(text_column).alias("words"))
         widths = texts.withColumn("width", F.explode(F.lit(list(self.widths))))
-        known = self.vocabulary.join(_shingles(widths, self.widths), "shingle").distinct()
-        windows = self._windows(known, threshold).withColumn("fingerprint", simhash("features"))
+        known = materialize(self.vocabulary.join(_shingles(widths, self.widths), "shingle").distinct())
+        candidates = self._candidates(materialize(fingerprinted_windows(known, threshold, self.unknown_weight)))
+        shared = self.item_shingles.join(shingles_around(candidates, known), "item", "shingle")
 
-        own, theirs = F.col("fingerprint"), F.col("item_fingerprint")
-        probes = windows.select("*", F.inline(self.hamming.probes(own)))
-        met = self.blocks.join(probes, "size", "block", "value")
-        near = met.where(self.hamming.accepts(own, theirs, F.col("block")))
-
-        in_both = F.filter("features", lambda feature: F.array_contains("item_keys", feature["key"]))
-        similarity = bind(array_sum(in_both["weight"]), lambda both: both / (F.expr("weight + item_weight") - both))
-        window = F.struct((-similarity).alias("loss"), "position", hamming_distance(own, theirs).alias("distance"))
-        best = self.items.join(near, "item").groupBy("doc", "item").agg(
-            F.first("item_ids").alias("item_ids"), F.min(window).alias("best")
+        loss = F.expr("-overlap / (weight + item_weight - overlap) AS loss")
+        best = self.items.join(with_overlaps(candidates, shared), "item").groupBy("doc", "item").agg(
+            F.first("item_ids").alias("item_ids"), F.min(F.struct(loss, "position", "distance")).alias("best")
         )
         return best.where(-F.col("best.loss") >= threshold).selectExpr(
             "doc",
@@ -88,23 +83,13 @@ class BenchmarkIndex:
 
         return Lookup.of(found, 8 * F.size("ids")).attach(docs, document_key(id_column, text_column), outputs)
 
-    def _windows(self, known: DataFrame, threshold: float) -> DataFrame:
-        """The windows whose known shingles weigh enough to match, with their ``features`` and ``weight``.
-
-        A window starts at a known shingle and has the ``size`` of an item that holds this shingle;
-        sliding a window up to its first matching shingle loses none of its matches.
-        """
-        ahead = Window.partitionBy("doc", "width").orderBy("position").rangeBetween(0, self.longest - 1)
-        starts = known.withColumn("ahead", F.collect_list(F.struct("shingle", "weight", "position")).over(ahead))
-        sized = starts.select("doc", "position", "n_shingles", "ahead", F.explode("sizes").alias("size"))
-        windows = sized.withColumn("inside", F.expr("filter(ahead, hit -> hit.position < position + size)"))
-
-        known_weight = array_sum(F.col("inside.weight"))
-        n_unknown = F.expr("least(size, n_shingles - position) - size(inside)").cast("bigint")
-        weight = known_weight + n_unknown * self.unknown_weight
-        return windows.where(known_weight / weight >= threshold).select(
-            "doc", "position", "size", weight.alias("weight"), _features("inside").alias("features")
-        )
+    def _candidates(self, windows: DataFrame) -> DataFrame:
+        """Each window with every ``item`` of its size whose fingerprint is within the radius."""
+        own, theirs = F.col("fingerprint"), F.col("item_fingerprint")
+        met = self.blocks.join(windows.select("*", F.inline(self.hamming.probes(own))), "size", "block", "value")
+        near = met.where(self.hamming.accepts(own, theirs, F.col("block")))
+        distance = hamming_distance(own, theirs).alias("distance")
+        return materialize(near.select("doc", "width", "position", "size", "weight", "item", distance))
 
 
 def index_benchmark(
@@ -128,34 +113,25 @@ def index_benchmark(
         .agg(F.collect_set("id").alias("item_ids"))
         .withColumns({"item": F.xxhash64("words"), "width": F.least(F.size("words"), F.lit(shingle_words))})
     )
-    extent = items.selectExpr("count(*)", "max(size(words) - width + 1)", "collect_set(width)")
-    n_items, longest, widths = extent.first()
+    n_items, widths = items.selectExpr("count(*)", "collect_set(width)").first()
     widths = tuple(sorted(widths)) or (shingle_words,)
 
-    shingles = _shingles(items.drop("item_ids"), widths)
+    shingles = _shingles(items.drop("item_ids"), widths).groupBy("item", "n_shingles", "shingle")
+    shingles = Lookup.of(shingles.agg(F.count("*").alias("repeats")))
     weight = F.floor(F.log1p(n_items / F.count("*")) * WEIGHT_UNITS)
-    holders = shingles.select("shingle", "item", "n_shingles").distinct().groupBy("shingle")
+    holders = shingles.rows.groupBy("shingle")
     vocabulary = holders.agg(weight.alias("weight"), F.sort_array(F.collect_set("n_shingles")).alias("sizes"))
     vocabulary = Lookup.of(vocabulary, 4 * F.size("sizes"))
 
-    weighted = vocabulary.join(shingles, "shingle").groupBy("item")
-    featured = weighted.agg(_features(F.collect_list(F.struct("shingle", "weight"))).alias("features"))
-    described = featured.join(items.select("item", "item_ids"), "item").select(
-        "item",
-        "item_ids",
-        F.col("features.key").alias("item_keys"),
-        array_sum(F.col("features.weight")).alias("item_weight"),
-        simhash("features").alias("signature"),
-    )
-    described = Lookup.of(described, 8 * (F.size("item_keys") + F.size("item_ids")))
-    blocks = described.rows.select(
-        "item",
-        F.size("item_keys").alias("size"),
-        F.col("signature").alias("item_fingerprint"),
-        F.inline(hamming.entries(F.col("signature"))),
+    repeated_weight = F.col("weight") * F.col("repeats")
+    described = vocabulary.join(shingles.rows, "shingle").groupBy("item", "n_shingles").agg(
+        F.sum(repeated_weight).alias("item_weight"), simhash("shingle", repeated_weight).alias("item_fingerprint")
     )
+    described = Lookup.of(described.join(items.select("item", "item_ids"), "item"), 8 * F.size("item_ids"))
+    entries = F.inline(hamming.entries(F.col("item_fingerprint")))
+    blocks = described.rows.select("item", F.col("n_shingles").alias("size"), "item_fingerprint", entries)
     rarest = math.floor(math.log1p(n_items) * WEIGHT_UNITS)
-    return BenchmarkIndex(vocabulary, Lookup.of(blocks), described, hamming, widths, longest or 1, rarest)
+    return BenchmarkIndex(vocabulary, Lookup.of(blocks), described, shingles, hamming, widths, rarest)
 
 
 def with_item_parts(benchmark: DataFrame, min_words: int = 8, text_column: str = "text") -> DataFrame:
@@ -182,16 +158,3 @@ def _shingles(rows: DataFrame, widths: tuple[int, ...]) -> DataFrame:
     positions = F.when(F.col("n_shingles") > 0, F.sequence(F.lit(0), F.col("n_shingles") - 1))
     words = (F.when(step < F.col("width"), F.col("words")[F.col("position") + step]) for step in range(max(widths)))
     return counted.withColumn("position", F.explode(positions)).withColumn("shingle", F.xxhash64(*words)).drop("words")
-
-
-def _features(hits: Column | str) -> Column:
-    """``(key, weight)`` for an array of weighted shingles. Repeats of a shingle get different keys."""
-
-    def number_repeats(ordered: Column) -> Column:
-        def feature(shingles: Column, hit: Column, index: Column) -> Column:
-            repeat = index - F.array_position(shingles, hit["shingle"])
-            return F.struct(F.xxhash64(hit["shingle"], repeat).alias("key"), hit["weight"].alias("weight"))
-
-        return bind(ordered["shingle"], lambda keys: F.transform(ordered, lambda hit, at: feature(keys, hit, at)))
-
-    return bind(F.sort_array(hits), number_repeats)

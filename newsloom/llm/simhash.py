@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.llm.columns import bind
-
 BITS = 64
 
 
-def simhash(features: Column | str) -> Column:
-    """The fingerprint of an array of ``(key, weight)``: each bit is the weighted majority of the keys' bits."""
+def simhash(key: Column | str, weight: Column) -> Column:
+    """An aggregate: the group's fingerprint, each bit of which is the weighted majority of the keys' bits."""
+    return majority_bits(map(F.sum, votes(key, weight)))
+
+
+def votes(key: Column | str, weight: Column) -> list[Column]:
+    """For each bit of ``key``, lowest first: ``weight`` if it is set, else minus that."""
+    return [weight * (2 * F.getbit(key, F.lit(bit)) - 1) for bit in range(BITS)]
+
 
-    def fingerprint(entries: Column) -> Column:
-        def with_bit(found: Column, bit: Column) -> Column:
-            balance = F.aggregate(
-                entries,
-                F.lit(0).cast("bigint"),
-                lambda total, entry: total + entry["weight"] * (2 * F.getbit(entry["key"], bit) - 1),
-            )
-            return F.shiftleft(found, 1).bitwiseOR((balance > 0).cast("bigint"))
+def majority_bits(balances: Iterable[Column]) -> Column:
+    """The fingerprint that has the bits whose summed ``votes`` are positive."""
 
-        return F.aggregate(F.sequence(F.lit(BITS - 1), F.lit(0)), F.lit(0).cast("bigint"), with_bit)
+    def with_bit(found: Column, balance: Column) -> Column:
+        return F.shiftleft(found, 1).bitwiseOR((balance > 0).cast("bigint"))
 
-    return F.coalesce(bind(features, fingerprint), F.lit(0))
+    # Known not to be null, a fingerprint is not computed once more for each join's null check.
+    return F.coalesce(F.aggregate(F.reverse(F.array(*balances)), F.lit(0).cast("bigint"), with_bit), F.lit(0))
 
 
 def hamming_distance(first: Column, second: Column) -> Column:

@@ -43,9 +43,10 @@ def brute_force(texts, items, threshold):
 def test_each_fingerprint_bit_is_a_weighted_majority(spark):
     rng = random.Random(0)
     features = [(rng.getrandbits(64) - 2**63, rng.randint(1, 9)) for _ in range(21)]
-    table = spark.createDataFrame([(features,)], "features array<struct<key: bigint, weight: bigint>>")
+    table = spark.createDataFrame(features, "key bigint, weight bigint")
     bits = [sum(weight if key >> bit & 1 else -weight for key, weight in features) > 0 for bit in range(64)]
-    assert table.select(simhash("features")).first()[0] % 2**64 == sum(on << bit for bit, on in enumerate(bits))
+    fingerprint = table.agg(simhash("key", F.col("weight"))).first()[0]
+    assert fingerprint % 2**64 == sum(on << bit for bit, on in enumerate(bits))
 
 
 @pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(3, 4), HammingIndex(12, 5)])
@@ -78,6 +79,34 @@ def test_matches_equal_brute_force(spark, documents, any_limits):
     assert {(row.doc.id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
 
 
+def test_repeated_shingles_count_as_often_as_both_sides_hold_them(spark, documents):
+    rng = random.Random(5)
+    refrain, verse = prose(rng, 7), prose(rng, 150)
+    items = [" ".join([refrain] * 3 + [verse] + [refrain] * 2), " ".join([refrain] * 6)]
+    texts = [
+        " ".join([prose(rng, rng.randrange(200))] + [refrain] * before + [verse] + [refrain] * after)
+        for before in (0, 2, 3, 9)
+        for after in (0, 2, 6)
+    ]
+    found = index_benchmark(benchmark(spark, items)).matches(documents(texts)).collect()
+    expected = brute_force(texts, items, 0.8)
+    assert len(set(expected.values())) > 2
+    assert {(row.doc.id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
+
+
+def test_a_very_long_item_and_a_dump_of_the_whole_benchmark(spark, documents):
+    rng = random.Random(6)
+    story = words(rng, 30_000)
+    questions = [f"which of the following is true of {prose(rng, rng.randint(8, 30))}" for _ in range(400)]
+    texts = [" ".join(["once", "more", *story]), " ".join(story[:27_000]), " ".join(story[:15_000])]
+    index = index_benchmark(benchmark(spark, [" ".join(story), *questions]))
+    matches = index.matches(documents([*texts, "\n".join(questions)])).collect()
+    found = {(row.doc.id, row.item_id): row for row in matches}
+    assert found.keys() == {(0, 0), (1, 0), *((3, item) for item in range(1, 401))}
+    assert (found[0, 0].similarity, found[0, 0].distance, found[0, 0].first_word) == (1, 0, 2)
+    assert found[1, 0].similarity == pytest.approx(26_996 / 29_996)
+
+
 def test_odd_rows(spark, documents):
     rng = random.Random(3)
     item, unnamed = prose(rng, 20), prose(rng, 20)
