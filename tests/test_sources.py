@@ -1,6 +1,8 @@
 """Files in and out. All texts here are made up for the tests."""
 
 import gzip
+import json
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from newsloom.operators.feed import parse_records
+from newsloom.operators.feed import load_with_fallback, parse_records
 from newsloom.session import materialize, shared_folder
 from newsloom.sources.folder import JobFolder, read_csv
 from newsloom.sources.json_files import read_articles, read_feed
@@ -122,3 +124,27 @@ def test_only_strict_json_counts_as_a_record(spark):
     parsed = parse_records(spark.createDataFrame(pa.table({"line": list(verdicts)}))).collect()
     assert {row.line: row.is_record for row in parsed} == verdicts
     assert {(row.link, row.headline) for row in parsed if row.is_record} == {("kept", None)}
+
+
+def test_nested_arrays_are_judged_like_a_whole_file_parser_without_being_gathered(spark):
+    record = '{"link": "],[", "tags": [1, [2]]}'
+    bodies = ["".join(parts) for n in range(6) for parts in product(["[", "]", ",", "1", record], repeat=n)]
+    bodies += ["[1,}{,2]", "[{],[}]", "[[1,2],[3,[]]]," + record, "[" + ",\n".join([record] * 3000) + "]," + record]
+    texts = {str(number): f"[{body}]" for number, body in enumerate(bodies)}
+    lines = [(name, line) for name, text in texts.items() for line in text.split("\n")]
+    rows = [(number, *line) for number, line in enumerate(lines)]
+
+    def n_records(text):
+        try:
+            return sum(isinstance(element, dict) for element in json.loads(text))
+        except ValueError:
+            return None
+
+    def parse_short_texts(readings, text):
+        return parse_records(readings.where(f"assert_true(length({text}) < 500) IS NULL"), text)
+
+    feed = spark.createDataFrame(rows, "line_id bigint, file_name string, line string")
+    records, files = (table.where("method = 'array'") for table in load_with_fallback(feed, parse_short_texts))
+    counts = dict(records.groupBy("file_name").count().collect())
+    expected = {name: n for name, text in texts.items() if (n := n_records(text)) is not None}
+    assert {row.file_name: counts.get(row.file_name, 0) for row in files.collect()} == expected
