@@ -1,4 +1,4 @@
-"""The FTRL-proximal update for logistic regression on binary features (McMahan et al., 2013)."""
+"""The FTRL-proximal update for logistic regression on sparse features (McMahan et al., 2013)."""
 
 from __future__ import annotations
 
@@ -19,9 +19,9 @@ class Ftrl:
     squared gradients. Its weight is exactly zero as long as the pull stays within ``l1``.
     """
 
-    alpha: float = 4.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 1.5
     l2: float = 0.01
 
     def weights(self, pull: np.ndarray, spread: np.ndarray) -> np.ndarray:
@@ -29,12 +29,21 @@ class Ftrl:
         return excess / ((self.beta + np.sqrt(spread)) / self.alpha + self.l2)
 
     def learn(
-        self, pull: np.ndarray, spread: np.ndarray, features: np.ndarray, label: int, offset: float = 0.0
+        self,
+        pull: np.ndarray,
+        spread: np.ndarray,
+        features: np.ndarray,
+        label: int,
+        values: np.ndarray | float = 1.0,
+        offset: float = 0.0,
     ) -> None:
-        """Update the state in place from one example. Its margin is ``offset`` plus its distinct features' weights."""
+        """Update the state in place from one example, given by its distinct ``features`` and their ``values``.
+
+        The example's margin is ``offset`` plus the weighted sum of the values.
+        """
         pulled, before = pull[features], spread[features]
         weights = self.weights(pulled, before)
-        gradient = sigmoid(offset + weights.sum()) - label
+        gradient = (sigmoid(offset + (weights * values).sum()) - label) * values
         after = before + gradient * gradient
         pull[features] = pulled + gradient - weights * (np.sqrt(after) - np.sqrt(before)) / self.alpha
         spread[features] = after

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.batches import chain, hash_words, limit_batches, map_texts, runs
 from newsloom.llm.columns import valid_text
+from newsloom.llm.feature_scales import Example, fit_scales
 from newsloom.llm.ftrl import Ftrl, sigmoid
 from newsloom.llm.lookup import Lookup
 from newsloom.operators.sampling import draw
@@ -82,11 +83,14 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks 0 or 1; other labels and null ids are ignored.
 
     At most ``max_examples`` labelled ids, drawn uniformly, are used; None uses all. Equal texts
-    count once, as toxic if any of their labels says so. The examples are dealt into shards of
-    bounded size. Every shard makes ``passes`` online passes from the common state, the states are
-    averaged, and this is repeated ``mixes`` times. Shards follow the data, not the cluster, so the
-    model is the same on any number of cores. Without examples every text gets the prior score, 0.05.
+    count once, as toxic if any of their labels says so. A feature's value in a text that has it is
+    its scale (see ``feature_scales``), which the returned weights include. The examples are dealt
+    into shards of bounded size. Every shard makes ``passes`` online passes from the common state, the
+    states are averaged, and this is repeated ``mixes`` times. Shards follow the data, not the cluster,
+    so the model is the same on any number of cores. Without examples every text gets the prior score,
+    0.05; with examples of only one class, every score leans to that class.
     """
+    limit_batches(docs.sparkSession)
     label = F.col(label_column).cast("int")
     marked = labels.select(F.col(id_column).alias("id"), label.alias("label")).where("label IN (0, 1)").dropna()
     if max_examples is not None:
@@ -95,14 +99,16 @@ def fit_toxicity(
     examples = Lookup.of(marked).join(texts, "id").groupBy("text").agg(F.max("label").alias("label"))
     examples = materialize(examples.withColumn("draw", draw("text")))
 
-    n_examples, n_bytes = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    sizes = examples.selectExpr("count(*)", "count_if(label = 1)", "sum(octet_length(text))")
+    n_examples, n_toxic, n_bytes = sizes.first()
     n_shards = math.ceil(max(1, n_examples / SHARD_EXAMPLES, (n_bytes or 0) / SHARD_BYTES))
     shards = examples.repartitionById(n_shards, F.pmod("draw", F.lit(n_shards)).cast("int"))
+    scales = fit_scales(shards, _examples, _INTERCEPT + 1, (n_examples - n_toxic, n_toxic))
     state = np.zeros(0, np.int32), np.zeros(0), np.zeros(0)
     for mix in range(mixes):
-        state = _mixed_state(shards, n_shards, state, optimizer, passes, seed=mix)
+        state = _mixed_state(shards, n_shards, scales, state, optimizer, passes, seed=mix)
     features, pull, spread = state
-    weights = optimizer.weights(pull, spread)
+    weights = optimizer.weights(pull, spread) * _feature_values(*scales)[features]
     return ToxicityModel(features[weights != 0], weights[weights != 0])
 
 
@@ -131,21 +137,29 @@ def hashed_features(texts: pa.Array, among: np.ndarray | None = None) -> tuple[n
     return np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], _INTERCEPT + 1)
 
 
+def _feature_values(features: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    values = np.zeros(_INTERCEPT + 1, np.float32)
+    values[features], values[_INTERCEPT] = scales, 1
+    return values
+
+
 def _mixed_state(
-    shards: DataFrame, n_shards: int, state: tuple, optimizer: Ftrl, passes: int, seed: int
+    shards: DataFrame, n_shards: int, scales: tuple, state: tuple, optimizer: Ftrl, passes: int, seed: int
 ) -> tuple[np.ndarray, ...]:
     """Train every shard from ``state`` and return their mean ``(features, pull, spread)``."""
-    limit_batches(shards.sparkSession)
-    start = shards.sparkSession.sparkContext.broadcast(state)
+    shared = shards.sparkSession.sparkContext.broadcast({"scales": scales, "state": state})
 
     def train(batches):
-        examples = sorted((example for batch in batches for example in _examples(batch)), key=lambda e: e[0])
+        values = _feature_values(*shared.value["scales"])
+        scaled = values > 0
+        examples = sorted((found for batch in batches for found in _examples(batch, scaled)), key=lambda e: e.draw)
         pull, spread = np.zeros((2, _INTERCEPT + 1), np.float32)
-        known, pull[known], spread[known] = start.value
+        known, pull[known], spread[known] = shared.value["state"]
         random = np.random.default_rng(seed)
         for _ in range(passes):
             for position in random.permutation(len(examples)):
-                optimizer.learn(pull, spread, *examples[position][1:], offset=PRIOR_MARGIN)
+                _, features, label = examples[position]
+                optimizer.learn(pull, spread, features, label, values[features], offset=PRIOR_MARGIN)
         # Coordinates far from earning a weight are forgotten, which keeps the shared state small.
         kept = np.flatnonzero(np.abs(pull) > optimizer.l1 / 4).astype(np.int32)
         yield pa.record_batch({"feature": kept, "pull": pull[kept], "spread": spread[kept]})
@@ -155,10 +169,9 @@ def _mixed_state(
     return features, pull / n_shards, spread / n_shards
 
 
-def _examples(batch: pa.RecordBatch) -> list[tuple[int, np.ndarray, int]]:
-    """The ``(draw, features, label)`` of each row."""
+def _examples(batch: pa.RecordBatch, among: np.ndarray | None = None) -> list[Example]:
     features = []
     for run in runs(batch["text"]):
-        rows, present = hashed_features(batch["text"][run])
+        rows, present = hashed_features(batch["text"][run], among)
         features += np.split(present.astype(np.int32), np.flatnonzero(np.diff(rows)) + 1)
-    return list(zip(batch["draw"].to_pylist(), features, batch["label"].to_pylist()))
+    return list(map(Example, batch["draw"].to_pylist(), features, batch["label"].to_pylist()))

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from newsloom.llm.feature_scales import COMMON_SCALE, scales_of
 from newsloom.llm.ftrl import Ftrl
 from newsloom.llm.toxicity import ToxicityModel, fit_toxicity, hashed_features
 from tests.llm.samples import ODD_TEXTS, assert_clashing_columns_kept, prose, with_clashing_columns, words
@@ -49,6 +50,31 @@ def test_held_out_accuracy_with_few_weights(documents, training, any_limits):
     assert len(model.weights) < 100
 
 
+def test_unevenly_held_features_get_the_larger_scales():
+    even, single, rare, frequent, clean = scales_of(np.array([[450, 0, 0, 0, 300], [50, 1, 5, 50, 0]]), (900, 100))
+    assert single == 0 and even == COMMON_SCALE < rare < frequent and clean > even
+
+
+def test_rare_insults_are_learned_from_long_texts(spark, documents):
+    rng = random.Random(2)
+    vocabulary, insults = words(rng, 500), [f"snarkle{number}" for number in range(40)]
+
+    def text(toxic):
+        return " ".join(rng.choices(vocabulary, k=150) + rng.sample(insults, 3 * toxic))
+
+    labels = [int(number % 8 == 0) for number in range(800)]
+    model = fit_toxicity(documents(map(text, labels)), spark.createDataFrame(list(enumerate(labels)), LABELS))
+    predicted = [row.predicted for row in model.score(documents(map(text, labels))).orderBy("doc_id").collect()]
+    assert np.mean(np.equal(predicted, labels)) >= 0.99
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_class_is_predicted_for_all_texts(spark, documents, label):
+    docs = documents([prose(random.Random(number), 10) for number in range(30)])
+    model = fit_toxicity(docs, spark.createDataFrame([(number, label) for number in range(30)], LABELS))
+    assert [row.predicted for row in model.score(docs).select("score", "predicted").distinct().collect()] == [label]
+
+
 def test_the_model_ignores_partitioning_and_survives_saving(training, folder):
     docs, labels = training
     fit_toxicity(docs, labels, max_examples=300).save(folder)
