@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.columns import bind, document_key
-from newsloom.llm.item_windows import fingerprinted_windows, shingles_around, with_overlaps
+from newsloom.llm.item_windows import (
+    numbered_shingle,
+    shingles_around,
+    weighed_windows,
+    with_fingerprints,
+    with_overlaps,
+)
 from newsloom.llm.lookup import Lookup
 from newsloom.llm.simhash import HammingIndex, hamming_distance, simhash
 from newsloom.session import materialize
@@ -49,8 +55,9 @@ class BenchmarkIndex:
         texts = docs.select(document_key(id_column, text_column).alias("doc"), _words(text_column).alias("words"))
         widths = texts.withColumn("width", F.explode(F.lit(list(self.widths))))
         known = materialize(self.vocabulary.join(_shingles(widths, self.widths), "shingle").distinct())
-        candidates = self._candidates(materialize(fingerprinted_windows(known, threshold, self.unknown_weight)))
-        shared = self.item_shingles.join(shingles_around(candidates, known), "item", "shingle")
+        windows = materialize(weighed_windows(known, threshold, self.unknown_weight))
+        candidates = self._candidates(materialize(with_fingerprints(windows, known)))
+        shared = self.item_shingles.join(shingles_around(candidates, known, "item"), "item", "shingle")
 
         loss = F.expr("-overlap / (weight + item_weight - overlap) AS loss")
         best = self.items.join(with_overlaps(candidates, shared), "item").groupBy("doc", "item").agg(
@@ -123,9 +130,9 @@ def index_benchmark(
     vocabulary = holders.agg(weight.alias("weight"), F.sort_array(F.collect_set("n_shingles")).alias("sizes"))
     vocabulary = Lookup.of(vocabulary, 4 * F.size("sizes"))
 
-    repeated_weight = F.col("weight") * F.col("repeats")
-    described = vocabulary.join(shingles.rows, "shingle").groupBy("item", "n_shingles").agg(
-        F.sum(repeated_weight).alias("item_weight"), simhash("shingle", repeated_weight).alias("item_fingerprint")
+    weighted = vocabulary.join(shingles.rows, "shingle").selectExpr("*", "explode(sequence(1, repeats)) AS occurrence")
+    described = weighted.withColumn("feature", numbered_shingle()).groupBy("item", "n_shingles").agg(
+        F.sum("weight").alias("item_weight"), simhash("feature", F.col("weight")).alias("item_fingerprint")
     )
     described = Lookup.of(described.join(items.select("item", "item_ids"), "item"), 8 * F.size("item_ids"))
     entries = F.inline(hamming.entries(F.col("item_fingerprint")))

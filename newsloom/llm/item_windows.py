@@ -17,8 +17,8 @@ from newsloom.llm.simhash import majority_bits, votes
 STRETCH_SHINGLES = 128
 
 
-def fingerprinted_windows(known: DataFrame, threshold: float, unknown_weight: int) -> DataFrame:
-    """The windows whose known shingles weigh enough to match, with their ``weight`` and ``fingerprint``.
+def weighed_windows(known: DataFrame, threshold: float, unknown_weight: int) -> DataFrame:
+    """The windows whose known shingles weigh enough to match, with their ``weight``.
 
     A window starts at a known shingle and has the ``size`` of an item that holds this shingle;
     sliding a window up to its first matching shingle loses none of its matches.
@@ -39,52 +39,72 @@ def fingerprinted_windows(known: DataFrame, threshold: float, unknown_weight: in
     # Edge 0 is the shingle itself. A window has the edges -size where it opens and +size where it closes.
     edge = F.col("edge")
     edges = starts.withColumn("edge", F.expr("explode(concat(array(0), sizes, transform(sizes, size -> -size)))"))
-    weight = F.when(edge == 0, F.col("weight")).otherwise(0)
-    ballots = {f"vote_{bit}": vote for bit, vote in enumerate(votes("shingle", weight))}
-    amounts = {"n_known": (edge == 0).cast("int"), "known_weight": weight, **ballots}
+    amounts = {"n_known": (edge == 0).cast("int"), "known_weight": F.when(edge == 0, F.col("weight")).otherwise(0)}
     before = _running(["doc", "width"], F.col("position") + F.greatest(edge, F.lit(0)), edge == 0)
     totals = edges.withColumns({name: F.sum(amount).over(before) for name, amount in amounts.items()})
 
     place = ["doc", "width", "position"]
     windows = totals.where(edge != 0).groupBy(*place, "n_shingles", F.abs(edge).alias("size"))
     windows = windows.agg(*(F.expr(f"sum(if(edge > 0, {name}, -{name})) AS {name}") for name in amounts))
-    return windows.where(can_match(F.col("size"))).select(
-        *place,
-        "size",
-        whole_weight(F.col("size")).alias("weight"),
-        majority_bits(map(F.col, ballots)).alias("fingerprint"),
-    )
+    return windows.where(can_match(F.col("size"))).select(*place, "size", whole_weight(F.col("size")).alias("weight"))
+
+
+def with_fingerprints(windows: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``fingerprint``, the SimHash of the ``numbered_shingle`` of every known shingle in the window."""
+    group = ["doc", "width", "size"]
+    moves = _moves(shingles_around(windows, known), group)
+    moves = moves.select(*group, "position", "step", "weight", numbered_shingle().alias("feature"))
+    ballots = {f"vote_{bit}": vote for bit, vote in enumerate(votes("feature", F.col("weight")))}
+    balances = _with_sums(windows, moves, group, ballots)
+    return balances.select(*windows.columns, majority_bits(map(F.col, ballots)).alias("fingerprint"))
 
 
 def with_overlaps(candidates: DataFrame, shared: DataFrame) -> DataFrame:
     """Add ``overlap``, the exact weight that each candidate window has in common with its ``item``.
 
-    ``shared`` is ``shingles_around(candidates)``, cut down to the shingles that the item has, with
-    their number of ``repeats`` in it. A shingle counts as often as both sides hold it.
+    ``shared`` is the ``shingles_around`` each item's candidates, cut down to those that the item has,
+    with their number of ``repeats`` in it. A shingle counts as often as both sides hold it.
+    """
+    group = ["doc", "item"]
+    moves = _moves(shared, group).where("occurrence <= repeats").select(*group, "position", "step", "weight")
+    return _with_sums(candidates, moves, group, {"overlap": F.col("weight")})
+
+
+def numbered_shingle() -> Column:
+    """What votes in a fingerprint: a hash of the ``shingle`` and the number of its ``occurrence``, from 1.
+
+    Repeats thus vote independently, and a long run of one shingle cannot outvote all the others.
     """
-    moves = shared.selectExpr(
-        "doc",
-        "item",
-        "shingle",
-        "weight",
-        "repeats",
-        "stack(2, position - size + 1, 1, position + 1, -1) AS (position, step)",
-    )
-    held = moves.withColumn("held", F.sum("step").over(_running(["doc", "item", "shingle"], "position", "step")))
-    changes = held.selectExpr(
-        "doc", "item", "position", "weight * (least(held, repeats) - least(held - step, repeats)) AS change"
-    )
-    is_window = F.col("change").isNull()
-    overlap = F.coalesce(F.sum("change").over(_running(["doc", "item"], "position", is_window)), F.lit(0))
-    merged = candidates.unionByName(changes, allowMissingColumns=True)
-    return merged.withColumn("overlap", overlap).where(is_window).drop("change")
-
-
-def shingles_around(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """Once for each ``item``, the known shingles of the stretches that its candidate windows touch."""
+    return F.xxhash64("shingle", F.col("occurrence").cast("bigint"))
+
+
+def shingles_around(windows: DataFrame, known: DataFrame, *per: str) -> DataFrame:
+    """The known shingles of the stretches that ``windows`` touch, once for each ``size`` and value of ``per``."""
     first, last = (F.floor(F.expr(end) / STRETCH_SHINGLES) for end in ("position", "position + size - 1"))
-    stretches = candidates.select("doc", "width", "item", "size", F.explode(F.sequence(first, last)).alias("stretch"))
-    return stretches.distinct().join(known.withColumn("stretch", first), ["doc", "width", "stretch"])
+    stretches = windows.select("doc", "width", "size", *per, F.explode(F.sequence(first, last)).alias("stretch"))
+    shingles = known.select("doc", "width", first.alias("stretch"), "position", "shingle", "weight")
+    return stretches.distinct().join(shingles, ["doc", "width", "stretch"])
+
+
+def _moves(shingles: DataFrame, group: list[str]) -> DataFrame:
+    """The ``position`` at which a sliding window gains (``step`` 1) or loses (-1) each shingle.
+
+    ``occurrence`` tells how many copies of the shingle the window holds, with the one that moves.
+    """
+    others = [name for name in shingles.columns if name != "position"]
+    moves = shingles.selectExpr(*others, "stack(2, position - size + 1, 1, position + 1, -1) AS (position, step)")
+    held = F.sum("step").over(_running([*group, "shingle"], "position", "step"))
+    return moves.withColumn("occurrence", held + (F.col("step") < 0).cast("int"))
+
+
+def _with_sums(windows: DataFrame, moves: DataFrame, group: list[str], amounts: dict[str, Column]) -> DataFrame:
+    """Add to each window the sums of ``amounts`` over the shingles that ``moves`` have left in it."""
+    is_window = F.col("step").isNull()
+    so_far = _running(group, "position", is_window)
+    sums = {name: F.coalesce(F.sum(F.col("step") * amount).over(so_far), F.lit(0)) for name, amount in amounts.items()}
+    # Shuffling first keeps the many amounts out of the shuffled rows.
+    merged = windows.unionByName(moves, allowMissingColumns=True).repartition(*group)
+    return merged.withColumns(sums).where(is_window).select(*windows.columns, *sums)
 
 
 def _running(group: list[str], *order: Column | str) -> WindowSpec:

@@ -94,6 +94,19 @@ def test_repeated_shingles_count_as_often_as_both_sides_hold_them(spark, documen
     assert {(row.doc.id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
 
 
+def test_a_run_of_one_shingle_does_not_outvote_the_rest(spark, documents):
+    rng = random.Random(7)
+    items, texts = [], []
+    for digit, (in_item, in_text) in enumerate([(45, 5), (5, 45)] * 3):
+        question, answer = prose(rng, 400), prose(rng, 50)
+        items.append(" ".join([question, *[str(digit)] * in_item, answer]))
+        texts.append(" ".join([question, *[str(digit)] * in_text, answer]))
+    found = index_benchmark(benchmark(spark, items)).matches(documents(texts)).collect()
+    expected = brute_force(texts, items, 0.8)
+    assert len(expected) == len(items)
+    assert {(row.doc.id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
+
+
 def test_a_very_long_item_and_a_dump_of_the_whole_benchmark(spark, documents):
     rng = random.Random(6)
     story = words(rng, 30_000)
