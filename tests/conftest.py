@@ -11,6 +11,7 @@ from tests.awkward import write_awkward_tables, write_first_rows
 
 # With these size limits, small tables take the paths that are meant for huge ones.
 LOW_LIMITS = {
+    "bundles.PIECE_ROWS": 150,
     "cell_tree.FAN_OUT": 4,
     "components.EDGES_PER_TASK": 50,
     "density.CELL_POINTS_PER_ROOT": 2,
