@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import word_count
+from newsloom.functions.vectors import fingerprint
 from newsloom.operators.cleaning import MAIN_CATEGORIES, category_counts
 from newsloom.operators.ranking import numbered
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls per column, beside the number of rows and of rows that repeat another in ``columns``."""
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    # Copies are recognised by a hash and by their gaps, so no text is shuffled.
+    gaps = (F.isnull(name).alias(name) for name in columns)
+    marks = rows.select(fingerprint(f"struct({', '.join(columns)})").alias("_fingerprint"), *gaps)
+    distinct = marks.groupBy(marks.columns).agg(F.count("*").alias("_copies"))
     totals = distinct.selectExpr(
         "coalesce(sum(_copies), 0) AS n_rows",
         "coalesce(sum(_copies - 1), 0) AS n_duplicate_rows",
-        *(f"coalesce(sum(_copies) FILTER (WHERE {name} IS NULL), 0) AS {name}" for name in columns),
+        *(f"coalesce(sum(_copies) FILTER (WHERE {name}), 0) AS {name}" for name in columns),
     )
     per_column = totals.unpivot(["n_rows", "n_duplicate_rows"], list(columns), "column_name", "n_null")
     return per_column.select("column_name", "n_null", "n_rows", "n_duplicate_rows")

@@ -119,9 +119,11 @@ def republish_news_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive's corpus, then replace it by that of the merged store with 20 categories."""
     folder = JobFolder.fresh(spark, "republishing")
     location, rules = folder.path("published"), inputs.cleaning_lexicon(spark, data_dir)
-    publish_corpus(spark, inputs.export_articles(folder, data_dir), location, rules)
-    folder.write_json("merged.json", merge_feed_into_articles(spark, data_dir).drop("outcome"))
-    publish_corpus(spark, folder.path("merged.json"), location, rules, n_categories=REPUBLISHED_CATEGORIES)
+    publish_corpus(spark, inputs.export_articles(folder, data_dir, "gzip"), location, rules, compression="gzip")
+    folder.write_json("merged.json", merge_feed_into_articles(spark, data_dir).drop("outcome"), "gzip")
+    publish_corpus(
+        spark, folder.path("merged.json"), location, rules, n_categories=REPUBLISHED_CATEGORIES, compression="gzip"
+    )
     return read_published_corpus(spark, location).drop("article_id")
 
 
